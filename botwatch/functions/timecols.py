@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,23 @@ def utc_text(ts: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Colu
     """Format an instant as UTC wall-clock text whatever the session zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+
+
+def instant(value: Column | datetime | str | int | float) -> Column:
+    """A timestamp column from a column, a datetime (naive means UTC), ISO text or epoch seconds."""
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value.replace("Z", "+00:00"))
+    if isinstance(value, datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=timezone.utc)
+        delta = value - datetime(1970, 1, 1, tzinfo=timezone.utc)
+        micros = (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+        return F.timestamp_micros(F.lit(micros))
+    return F.timestamp_micros(F.lit(int(round(float(value) * 1_000_000))))
+
+
+def plus_seconds(ts: Column, seconds: int) -> Column:
+    """``ts`` moved by whole seconds."""
+    return ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))
