@@ -1,0 +1,134 @@
+"""What a watermarked streaming detector counts, computed over a stored log.
+
+A stream that triggers every ``trigger_s`` seconds sees, in batch ``k``,
+the rows that arrived during the k-th interval.  The watermark of batch k
+is the greatest valid event time of earlier batches minus the allowed
+delay; a row counts for a window only when the window ends after its
+batch's watermark.  These functions replay that rule exactly over a table
+of events with an arrival clock, so the answer of a minute-by-minute
+stream can be computed in one batch job (for back-tests and audits) and
+compared with what a live query wrote.
+
+The per-batch watermark table has one row per trigger interval of the
+arrival span, so its size follows the time span, not the data volume.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from botwatch.config import STRUCTURED, RuleProfile
+from botwatch.functions.timecols import valid_epoch
+from botwatch.operators.detect import DETECTION_COLUMNS
+from botwatch.operators.rules import bot_rule
+from botwatch.operators.windows import feature_aggs, flatten_window, windowed, with_epoch_bounds, with_ratio
+
+
+def with_batch(events: DataFrame, trigger_s: int = 60, arrival_col: str = "arrival_ts") -> DataFrame:
+    """Add ``batch``, the index of the trigger interval the row arrived in."""
+    return events.withColumn("batch", F.floor(F.unix_micros(arrival_col) / F.lit(trigger_s * 1_000_000)).cast("long"))
+
+
+def batch_watermarks(batched: DataFrame, delay_s: int) -> DataFrame:
+    """Per batch: ``wm``, greatest valid event time of earlier batches minus ``delay_s`` (null for none)."""
+    per = batched.groupBy("batch").agg(F.max(F.when(valid_epoch("unix_time"), F.col("unix_time"))).alias("_bmax"))
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    return per.select("batch", (F.max("_bmax").over(earlier) - F.lit(delay_s)).alias("wm"))
+
+
+def counted_rows(events: DataFrame, profile: RuleProfile = STRUCTURED, arrival_col: str = "arrival_ts") -> DataFrame:
+    """Windowed event rows with ``batch``, ``wm`` and ``counts`` (the window ends after the watermark)."""
+    batched = with_batch(events, profile.trigger_s or 60, arrival_col)
+    wms = batch_watermarks(batched, profile.watermark_s or 0)
+    rows = windowed(batched, profile).join(wms, "batch", "left")
+    end_s = F.unix_seconds(F.col("window.end"))
+    return rows.withColumn("counts", F.col("wm").isNull() | (end_s > F.col("wm")))
+
+
+def final_watermark(events: DataFrame, delay_s: int) -> Column:
+    """Watermark after the input ends: greatest valid event time minus the delay (scalar subquery)."""
+    return events.agg(F.max(F.when(valid_epoch("unix_time"), F.col("unix_time"))) - F.lit(delay_s)).scalar()
+
+
+def dropped_rows(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
+    """Per (window, ip) with late rows: start, end, ip, dropped."""
+    rows = counted_rows(events, profile).where(~F.col("counts"))
+    g = rows.groupBy("window", "ip").agg(F.count(F.lit(1)).alias("dropped"))
+    return flatten_window(g).select("start", "end", "ip", "dropped")
+
+
+def append_output(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
+    """Detections an append-mode stream writes: closed windows, counted rows only."""
+    rows = counted_rows(events, profile).where("counts")
+    aggs = feature_aggs(profile)
+    g = with_ratio(rows.groupBy("window", "ip").agg(*[c.alias(n) for n, c in aggs.items()]))
+    closed = F.unix_seconds(F.col("window.end")) <= final_watermark(events, profile.watermark_s or 0)
+    flagged = g.where(closed & bot_rule(profile))
+    return with_epoch_bounds(flatten_window(flagged)).select(*DETECTION_COLUMNS)
+
+
+def update_output(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
+    """Table an update-mode stream leaves behind: per group, its row of the last batch
+    in which it gained counted rows and passed the rules.
+
+    Counts are summed per (window, ip, batch) and accumulated over batches;
+    distinct categories accumulate by counting each category in the batch
+    where the group first saw it.  Both come from one union and one
+    aggregate, so a null address needs no null-safe join.
+    """
+    rows = counted_rows(events, profile).where("counts")
+    aggs = feature_aggs(profile)
+    zero = F.lit(0).cast("long")
+    per_batch = rows.groupBy("window", "ip", "batch").agg(
+        aggs["cnt"].alias("cnt"), aggs["clicks"].alias("clicks"), aggs["views"].alias("views"), zero.alias("new_cats")
+    )
+    firsts = rows.where(F.col("category_id").isNotNull()).groupBy("window", "ip", "category_id").agg(F.min("batch").alias("batch"))
+    new_cats = firsts.groupBy("window", "ip", "batch").agg(
+        zero.alias("cnt"), zero.alias("clicks"), zero.alias("views"), F.count(F.lit(1)).alias("new_cats")
+    )
+    steps = per_batch.unionByName(new_cats).groupBy("window", "ip", "batch").agg(
+        *[F.sum(c).alias(c) for c in ("cnt", "clicks", "views", "new_cats")]
+    )
+    so_far = Window.partitionBy("window", "ip").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    cum = steps.select(
+        "window", "ip", "batch",
+        F.sum("cnt").over(so_far).alias("cnt"),
+        F.sum("clicks").over(so_far).alias("clicks"),
+        F.sum("views").over(so_far).alias("views"),
+        F.sum("new_cats").over(so_far).cast("int").alias("uniqCnt"),
+    )
+    written = with_ratio(cum).where(bot_rule(profile))
+    last = Window.partitionBy("window", "ip").orderBy(F.col("batch").desc())
+    latest = written.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1)
+    return with_epoch_bounds(flatten_window(latest)).select(*DETECTION_COLUMNS)
+
+
+def late_events(events: DataFrame, delay_s: int = 300, arrival_col: str = "arrival_ts") -> DataFrame:
+    """Rows whose event time is more than ``delay_s`` behind the greatest event
+    time of rows that arrived strictly earlier.
+
+    ``seen`` is built from three parts so no step needs the whole log in
+    one task: the prefix maximum over earlier minutes (one row per minute),
+    over earlier seconds of the same minute (partitioned by minute), and
+    over earlier rows of the same second (partitioned by second).
+    """
+    v = events.where(valid_epoch("unix_time")).select(
+        "ip", "unix_time", "type", "category_id", arrival_col,
+        F.unix_micros(arrival_col).alias("_us"),
+    )
+    v = v.withColumn("_sec", F.floor(F.col("_us") / 1_000_000)).withColumn("_min", F.floor(F.col("_sec") / 60))
+    per_sec = v.groupBy("_min", "_sec").agg(F.max("unix_time").alias("_smax"))
+    per_min = per_sec.groupBy("_min").agg(F.max("_smax").alias("_mmax"))
+    min_prefix = per_min.select(
+        "_min", F.max("_mmax").over(Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1)).alias("_pmin")
+    )
+    sec_prefix = per_sec.select(
+        "_min", "_sec",
+        F.max("_smax").over(Window.partitionBy("_min").orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)).alias("_psec"),
+    ).join(min_prefix, "_min").select("_sec", F.greatest("_pmin", "_psec").alias("_before"))
+    same_sec = Window.partitionBy("_sec").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    rows = v.withColumn("_within", F.max("unix_time").over(same_sec)).join(sec_prefix, "_sec")
+    seen = F.greatest("_before", "_within")
+    late = rows.withColumn("_seen", seen).where(F.col("unix_time") < F.col("_seen") - F.lit(delay_s))
+    return late.select("ip", "unix_time", "type", "category_id", arrival_col, (F.col("_seen") - F.col("unix_time")).alias("lag_s"))

@@ -27,17 +27,22 @@ def add_window(df: DataFrame, time_col: str, window_s: int, slide_s: int, name:
     return df.withColumn(name, F.window(time_col, f"{window_s} seconds", f"{slide_s} seconds"))
 
 
-def windowed(df: DataFrame, profile: RuleProfile, arrival_col: str = "arrival_ts") -> DataFrame:
+def windowed(
+    df: DataFrame, profile: RuleProfile, arrival_col: str = "arrival_ts", watermark_s: int | None = None
+) -> DataFrame:
     """Assign windows on the profile's clock.
 
     ``event``: windows over ``unix_time`` seconds; rows whose time is null or
     out of range are left out.  ``arrival``: windows over ``arrival_col``;
-    every row counts whatever its ``unix_time``.
+    every row counts whatever its ``unix_time``.  With ``watermark_s`` the
+    time column carries a watermark (for streaming state eviction).
     """
     if profile.time_basis == "event":
         timed = add_event_time(df, "unix_time", "_t")
     else:
         timed = df.withColumn("_t", F.col(arrival_col))
+    if watermark_s is not None:
+        timed = timed.withWatermark("_t", f"{watermark_s} seconds")
     return add_window(timed, "_t", profile.window_s, profile.slide_s).drop("_t")
 
 
@@ -65,13 +70,14 @@ def window_features(
     profile: RuleProfile,
     extra: dict[str, Column] | None = None,
     arrival_col: str = "arrival_ts",
+    watermark_s: int | None = None,
 ) -> DataFrame:
     """Per (window, ip): window struct, ip, cnt, clicks, views, uniqCnt, ratio, plus ``extra`` aggregates.
 
     ``ip`` is grouped as exact text; a null ip is a group of its own.
     """
     aggs = {**feature_aggs(profile), **(extra or {})}
-    grouped = windowed(events, profile, arrival_col).groupBy("window", "ip")
+    grouped = windowed(events, profile, arrival_col, watermark_s).groupBy("window", "ip")
     out = grouped.agg(*[c.alias(n) for n, c in aggs.items()])
     return with_ratio(out)
 
