@@ -2,7 +2,9 @@
 
 Each statement reads the tables as views named after them
 (``click_events`` ...).  They state what a query returns in plain SQL, so a
-test can compare the Spark plan with an independent engine.
+test can compare the Spark plan with an independent engine.  A statement
+may use ``{window_features}`` or ``{detect_bots}`` to stand for those
+statements as subqueries.
 """
 
 from __future__ import annotations
@@ -10,9 +12,40 @@ from __future__ import annotations
 from importlib import resources
 
 
-def statement(name: str) -> str:
-    """Text of ``<name>.sql`` stored beside the query code."""
+def _text(name: str) -> str:
     return resources.files("botwatch.plans").joinpath(f"{name}.sql").read_text()
 
 
-STATEMENTS = ("window_features", "detect_bots")
+def statement(name: str) -> str:
+    """Text of ``<name>.sql`` stored beside the query code, with its subqueries filled in."""
+    text = _text(name)
+    for inner in ("window_features", "detect_bots"):
+        token = "{" + inner + "}"
+        if token in text:
+            text = text.replace(token, "(" + _text(inner) + ")")
+    return text
+
+
+# query name -> tables its statement reads
+STATEMENTS = {
+    "window_features": ("click_events",),
+    "detect_bots": ("click_events",),
+    "tumbling_features": ("click_events",),
+    "activity_span": ("click_events",),
+    "window_volume": ("click_events",),
+    "bots_per_window": ("click_events",),
+    "rule_ablation_counts": ("click_events",),
+    "near_miss_groups": ("click_events",),
+    "bot_ip_summary": ("click_events",),
+    "ranked_bots": ("click_events",),
+    "rank_within_window": ("click_events",),
+    "top_bots_per_window": ("click_events",),
+    "ip_profile": ("click_events",),
+    "latest_event": ("click_events",),
+    "arrival_features": ("click_events",),
+    "event_time": ("click_events",),
+    "format_events": ("click_events",),
+    "show_blocklist": ("blocklist_entries",),
+    "idempotent_sink": ("alert_feed",),
+    "late_arrivals": ("click_events",),
+}

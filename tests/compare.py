@@ -13,6 +13,14 @@ def duck(root, sql, tables=("click_events",)):
     return con.sql(sql).df()
 
 
+def _scalar(v):
+    if isinstance(v, (float, np.floating)) and np.isfinite(v) and float(v).is_integer() and abs(v) < 2**53:
+        return str(int(v))
+    if isinstance(v, (int, np.integer)) and not isinstance(v, bool):
+        return str(int(v))
+    return str(v)
+
+
 def _norm(df):
     df = df.copy()
     for c in df.columns:
@@ -23,7 +31,7 @@ def _norm(df):
             df[c] = s.astype("datetime64[us]").astype(str)
         elif df[c].dtype == object:
             df[c] = df[c].map(lambda v: repr(sorted(v, key=repr)) if isinstance(v, (list, np.ndarray)) else v)
-    df = df.astype(object).where(df.notna(), None).astype(str)
+    df = df.astype(object).where(df.notna(), None).map(_scalar)
     return df.sort_values(list(df.columns)).reset_index(drop=True)
 
 
