@@ -54,10 +54,10 @@ class DetectionSinks:
     The micro-batch is persisted because three writes read it.
     """
 
-    def __init__(self, paths: JobPaths, profile: RuleProfile, mode: str, name: str, clock=None):
+    def __init__(self, paths: JobPaths, profile: RuleProfile, mode: str, name: str, clock=None, session=None):
         self.profile = profile
         if mode == "complete":
-            self.result = CompleteTable(paths.results, name)
+            self.result = CompleteTable(paths.results, name, session)
         elif mode == "update":
             self.result = UpsertTable(paths.results, ["utime_start", "ip"])
         else:
@@ -86,7 +86,7 @@ def start_detector(
     clock=None,
 ) -> tuple[StreamingQuery, DetectionSinks]:
     """Run the detector over a streaming event DataFrame into :class:`DetectionSinks`."""
-    sinks = DetectionSinks(paths, profile, mode, name, clock)
+    sinks = DetectionSinks(paths, profile, mode, name, clock, events.sparkSession)
     q = SD.start(SD.detections_stream(events, profile), sinks, paths.checkpoint, mode, SD.trigger_of(profile, run_once), name)
     return q, sinks
 

@@ -49,13 +49,15 @@ class CompleteTable:
     the current result is queryable in SQL by ``name``.
     """
 
-    def __init__(self, root: str, name: str):
+    def __init__(self, root: str, name: str, session=None):
         self.folders = BatchFolders(root)
         self.name = name
+        # foreachBatch hands over a clone of the session; the view belongs in the caller's
+        self.session = session
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.folders.write_once(batch, batch_id)
-        self.refresh(batch.sparkSession)
+        self.refresh(self.session or batch.sparkSession)
 
     def refresh(self, spark) -> DataFrame | None:
         df = self.folders.latest(spark)
