@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from botwatch.config import RuleProfile
 from botwatch.functions.ratio import is_label, safe_ratio
-from botwatch.functions.timecols import epoch_to_timestamp
+from botwatch.functions.timecols import epoch_to_timestamp, valid_epoch
 
 
 def add_event_time(df: DataFrame, seconds_col: str = "unix_time", out: str = "tstamp") -> DataFrame:
@@ -38,7 +38,8 @@ def windowed(
     time column carries a watermark (for streaming state eviction).
     """
     if profile.time_basis == "event":
-        timed = add_event_time(df, "unix_time", "_t")
+        # a plain range predicate reaches the Parquet scan (row-group skipping)
+        timed = add_event_time(df.where(valid_epoch("unix_time")), "unix_time", "_t")
     else:
         timed = df.withColumn("_t", F.col(arrival_col))
     if watermark_s is not None:
