@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.config import STRUCTURED, RuleProfile
-from botwatch.operators.windows import feature_aggs, with_ratio
+from botwatch.operators.windows import grouped_features
 
 
-def _latest():
-    """Greatest (unix_time, type, category_id) among rows with a time.
+def _latest_key():
+    """(unix_time, type, category_id) of rows with a time, null otherwise.
 
-    Struct order compares field by field with null least, which gives the
-    fixed tie-break: latest time, then greatest type, then greatest category.
+    Struct order compares field by field with null least, so its maximum is
+    the fixed tie-break: latest time, then greatest type, then greatest category.
     """
-    key = F.struct("unix_time", "type", "category_id")
-    return F.max(F.when(F.col("unix_time").isNotNull(), key))
+    return F.when(F.col("unix_time").isNotNull(), F.struct("unix_time", "type", "category_id"))
+
+
+def _latest():
+    return F.max(_latest_key())
 
 
 def latest_event(events: DataFrame) -> DataFrame:
@@ -28,17 +31,11 @@ def latest_event(events: DataFrame) -> DataFrame:
 def ip_profile(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
     """One row per ip: volume, clicks, views, ratio, distinct categories, time span, latest event.
 
-    A single aggregate: every column merges partially before the shuffle,
-    so a hot address costs one partial row per task.
+    Every column merges partially before each shuffle, so a hot address
+    costs one partial row per task and category, not one per request.
     """
-    aggs = feature_aggs(profile)
-    g = events.groupBy("ip").agg(
-        *[c.alias(n) for n, c in aggs.items()],
-        F.min("unix_time").alias("first_time"),
-        F.max("unix_time").alias("last_time"),
-        _latest().alias("latest"),
-    )
-    g = with_ratio(g)
+    extra = {"first_time": ("min", "unix_time"), "last_time": ("max", "unix_time"), "latest": ("max", _latest_key())}
+    g = grouped_features(events, ["ip"], profile, extra)
     return g.select(
         "ip", "cnt", "clicks", "views", "ratio", "uniqCnt", "first_time", "last_time",
         F.col("latest.type").alias("latest_type"),

@@ -22,7 +22,7 @@ from botwatch.config import STRUCTURED, RuleProfile
 from botwatch.functions.timecols import valid_epoch
 from botwatch.operators.detect import DETECTION_COLUMNS
 from botwatch.operators.rules import bot_rule
-from botwatch.operators.windows import feature_aggs, flatten_window, windowed, with_epoch_bounds, with_ratio
+from botwatch.operators.windows import feature_aggs, flatten_window, grouped_features, windowed, with_epoch_bounds, with_ratio
 
 
 def with_batch(events: DataFrame, trigger_s: int = 60, arrival_col: str = "arrival_ts") -> DataFrame:
@@ -61,8 +61,7 @@ def dropped_rows(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFr
 def append_output(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
     """Detections an append-mode stream writes: closed windows, counted rows only."""
     rows = counted_rows(events, profile).where("counts")
-    aggs = feature_aggs(profile)
-    g = with_ratio(rows.groupBy("window", "ip").agg(*[c.alias(n) for n, c in aggs.items()]))
+    g = grouped_features(rows, ["window", "ip"], profile)
     closed = F.unix_seconds(F.col("window.end")) <= final_watermark(events, profile.watermark_s or 0)
     flagged = g.where(closed & bot_rule(profile))
     return with_epoch_bounds(flatten_window(flagged)).select(*DETECTION_COLUMNS)

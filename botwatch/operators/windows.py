@@ -48,11 +48,10 @@ def windowed(
 
 
 def feature_aggs(profile: RuleProfile) -> dict[str, Column]:
-    """Aggregates behind the three rules, as named columns.
+    """Aggregates behind the three rules in one pass (the streaming form).
 
-    Distinct categories use ``collect_set``: it is exact, merges partially
-    before the shuffle (one hash aggregate, no second exchange) and is
-    accepted by streaming aggregation, unlike ``count(DISTINCT ...)``.
+    Distinct categories use ``collect_set``: it is exact and accepted by
+    streaming aggregation, unlike ``count(DISTINCT ...)``.
     """
     return {
         "cnt": F.count(F.lit(1)),
@@ -66,10 +65,50 @@ def with_ratio(df: DataFrame) -> DataFrame:
     return df.withColumn("ratio", safe_ratio("clicks", "views"))
 
 
+# Extra aggregates are (kind, column) pairs; each kind merges across the two
+# levels of the batch plan: first level, then the second-level merge.
+_FIRST = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.count}
+_MERGE = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.sum}
+
+
+def grouped_features(
+    df: DataFrame, keys: list, profile: RuleProfile, extra: dict[str, tuple[str, Column | str]] | None = None
+) -> DataFrame:
+    """Per ``keys``: cnt, clicks, views, uniqCnt, ratio and the ``extra`` aggregates.
+
+    On a batch DataFrame this is two hash aggregates: first per (keys,
+    category), then per keys, where uniqCnt is the number of non-null
+    categories.  Both combine map-side before their shuffle, keep to
+    code-generated hash aggregation (``collect_set`` falls back to sorting
+    once a task holds many groups), and split a hot address by category.
+    A streaming DataFrame gets the one-pass form of :func:`feature_aggs`.
+    """
+    extra = extra or {}
+    click = is_label("type", profile.click_label)
+    view = is_label("type", profile.view_label)
+    if df.isStreaming:
+        aggs = {**feature_aggs(profile), **{n: _FIRST[k](c) for n, (k, c) in extra.items()}}
+        return with_ratio(df.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()]))
+    first = df.groupBy(*keys, "category_id").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.count_if(click).alias("clicks"),
+        F.count_if(view).alias("views"),
+        *[_FIRST[k](c).alias(n) for n, (k, c) in extra.items()],
+    )
+    second = first.groupBy(*keys).agg(
+        F.sum("cnt").alias("cnt"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("views").alias("views"),
+        F.count("category_id").cast("int").alias("uniqCnt"),
+        *[_MERGE[k](n).alias(n) for n, (k, _c) in extra.items()],
+    )
+    return with_ratio(second)
+
+
 def window_features(
     events: DataFrame,
     profile: RuleProfile,
-    extra: dict[str, Column] | None = None,
+    extra: dict[str, tuple[str, Column | str]] | None = None,
     arrival_col: str = "arrival_ts",
     watermark_s: int | None = None,
 ) -> DataFrame:
@@ -77,10 +116,7 @@ def window_features(
 
     ``ip`` is grouped as exact text; a null ip is a group of its own.
     """
-    aggs = {**feature_aggs(profile), **(extra or {})}
-    grouped = windowed(events, profile, arrival_col, watermark_s).groupBy("window", "ip")
-    out = grouped.agg(*[c.alias(n) for n, c in aggs.items()])
-    return with_ratio(out)
+    return grouped_features(windowed(events, profile, arrival_col, watermark_s), ["window", "ip"], profile, extra)
 
 
 def flatten_window(df: DataFrame, start: str = "start", end: str = "end", window: str = "window") -> DataFrame:

@@ -21,7 +21,7 @@ ARRIVAL_COLUMNS = ["window_start", "window_end", "ip", "cnt", "uniqCnt", "ratio"
 
 def arrival_features_of(events: DataFrame, profile: RuleProfile = DSTREAM, arrival_col: str = "arrival_ts") -> DataFrame:
     """Per (arrival window, ip): cnt, uniqCnt, ratio, first_time, last_time, plus the window struct."""
-    extra = {"first_time": F.min("unix_time"), "last_time": F.max("unix_time")}
+    extra = {"first_time": ("min", "unix_time"), "last_time": ("max", "unix_time")}
     return window_features(events, profile.with_(time_basis="arrival"), extra, arrival_col)
 
 

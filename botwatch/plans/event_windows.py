@@ -120,7 +120,7 @@ def format_alerts(spark: SparkSession, root: str, profile: RuleProfile = STRUCTU
 
 def activity_span(spark: SparkSession, root: str, profile: RuleProfile = STRUCTURED) -> DataFrame:
     """First and last event time of each address inside each window."""
-    extra = {"first_time": F.min("unix_time"), "last_time": F.max("unix_time")}
+    extra = {"first_time": ("min", "unix_time"), "last_time": ("max", "unix_time")}
     f = flatten_window(window_features(_events(spark, root), profile, extra))
     return f.select("start", "end", "ip", "cnt", "first_time", "last_time")
 

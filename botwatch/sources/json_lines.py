@@ -50,17 +50,43 @@ def parse_event_text(text: Column | str) -> Column:
 
     ``ip`` and ``type`` are kept as written; ``unix_time`` and
     ``category_id`` accept numbers or quoted digits, anything else is null.
+    For whole DataFrames prefer :func:`with_events`, which parses each line
+    once however many fields are read.
     """
     s = unframe(text)
     j = F.from_json(s, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    is_object = s.startswith("{") & s.endswith("}") & j.isNotNull() & j[_CORRUPT].isNull()
-    event = F.struct(
+    return F.when(F.coalesce(_is_object(s, j), F.lit(False)), _typed(j))
+
+
+def _is_object(s: Column, j: Column) -> Column:
+    return s.startswith("{") & s.endswith("}") & j.isNotNull() & j[_CORRUPT].isNull()
+
+
+def _typed(j: Column) -> Column:
+    return F.struct(
         j["ip"].alias("ip"),
         _digits(j["unix_time"], "long").alias("unix_time"),
         j["type"].alias("type"),
         _digits(j["category_id"], "int").alias("category_id"),
     )
-    return F.when(F.coalesce(is_object, F.lit(False)), event)
+
+
+def with_events(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``parsed`` and the four event fields of ``text`` (null when none).
+
+    The line is unframed, then parsed, then typed in three projections, so
+    the JSON parser runs once per line (a single expression would repeat it
+    for every field read from a conditional struct).
+    """
+    staged = df.select(*keep, unframe(text).alias("_s"))
+    staged = staged.select(*keep, "_s", F.from_json("_s", _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_j"))
+    ok = F.coalesce(_is_object(F.col("_s"), F.col("_j")), F.lit(False))
+    typed = staged.select(*keep, ok.alias("parsed"), _typed(F.col("_j")).alias("_e"))
+    return typed.select(
+        *keep,
+        "parsed",
+        *[F.when(F.col("parsed"), F.col("_e")[f]).alias(f) for f in _FIELDS],
+    )
 
 
 def is_blank(c: Column | str) -> Column:
@@ -73,22 +99,30 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
     Keeps all other columns of ``lines``.  No line fails the job.
     """
-    ev = parse_event_text(value)
     keep = [c for c in lines.columns if c != value]
-    return lines.select(
-        *keep,
-        ev.isNotNull().alias("parsed"),
-        *[ev[f].alias(f) for f in _FIELDS],
-    )
+    return with_events(lines, F.col(value), keep)
+
+
+def rows_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, as a generator rather than a filter.
+
+    A filter on a parsed column would be pushed below the projections that
+    compute it (repeating the JSON parse inside the predicate) and below a
+    repartition into the scan.  A generator output is never pushed down, so
+    each line is parsed once, after the work is spread.
+    """
+    keep = F.explode(F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(0))))
+    return df.select("*", keep.alias("_keep")).drop("_keep")
 
 
 def scan_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Only the lines that hold an event, as typed events."""
-    return parse_lines(lines, value).where("parsed").drop("parsed")
+    return rows_where(parse_lines(lines, value), F.col("parsed")).drop("parsed")
 
 
 def quarantine(lines: DataFrame, value: str = "value") -> DataFrame:
     """Lines that hold no event, kept as written, with ``reason``: ``empty`` or ``malformed``."""
-    ev = parse_event_text(value)
+    keep = lines.columns
+    flagged = rows_where(with_events(lines, F.col(value), keep), ~F.col("parsed")).select(*keep)
     reason = F.when(is_blank(value), F.lit("empty")).otherwise(F.lit("malformed"))
-    return lines.where(ev.isNull()).withColumn("reason", reason)
+    return flagged.withColumn("reason", reason)

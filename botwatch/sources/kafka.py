@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.sources.json_lines import parse_event_text
+from botwatch.sources.json_lines import parse_event_text, rows_where, with_events
 
 _FIELDS = ["ip", "unix_time", "type", "category_id"]
 
@@ -45,13 +45,17 @@ def decoded_value(value: Column | str = "value") -> Column:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """One row per record: topic, partition, offset, timestamp and the four fields (null when undecodable)."""
-    ev = decoded_value("value")
-    return records.select("topic", "partition", "offset", "timestamp", *[ev[f].alias(f) for f in _FIELDS], ev.isNotNull().alias("_ok"))
+    keep = ["topic", "partition", "offset", "timestamp"]
+    text = records.select(*keep, F.col("value").cast("string").alias("_text"))
+    ok_utf8 = F.col("_text").isNotNull() & F.coalesce(F.is_valid_utf8("_text"), F.lit(False))
+    text = text.select(*keep, F.when(ok_utf8, F.col("_text")).alias("_text"))
+    out = with_events(text, F.col("_text"), keep)
+    return out.select(*keep, *_FIELDS, F.col("parsed").alias("_ok"))
 
 
 def read_events(records: DataFrame) -> DataFrame:
     """Records that hold an event, with their position and arrival time."""
-    return decode_records(records).where("_ok").drop("_ok")
+    return rows_where(decode_records(records), F.col("_ok")).drop("_ok")
 
 
 def event_records(events: DataFrame) -> DataFrame:
