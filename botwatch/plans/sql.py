@@ -48,4 +48,5 @@ STATEMENTS = {
     "show_blocklist": ("blocklist_entries",),
     "idempotent_sink": ("alert_feed",),
     "late_arrivals": ("click_events",),
+    "collected_lists": ("click_events",),
 }

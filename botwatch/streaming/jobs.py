@@ -156,3 +156,61 @@ def read_results(spark: SparkSession, paths: JobPaths, mode: str = "complete") -
     if mode == "update":
         return UpsertTable(paths.results, ["utime_start", "ip"]).current(spark)
     return folders.read_all(spark)
+
+
+class ArrivalWindowSinks:
+    """Per micro-batch of closed arrival windows: volume, rules, rank, then the sinks.
+
+    In append mode every (window, ip) group of a closed window arrives in
+    the same micro-batch, so the window total and the rank inside the
+    window are exact when computed on the batch.
+    """
+
+    def __init__(self, paths: JobPaths, profile: RuleProfile, clock=None):
+        self.profile = profile
+        self.result = DeliverOnce(paths.results)
+        self.alerts = DeliverOnce(paths.alerts)
+        kwargs = {"clock": clock} if clock is not None else {}
+        self.blocklist = BlocklistSink(paths.blocklist, profile.ttl_s or 90, **kwargs)
+
+    def __call__(self, features: DataFrame, batch_id: int) -> None:
+        from botwatch.plans.arrival_windows import snapshot_from_features
+
+        ranked = snapshot_from_features(features, self.profile).persist()
+        try:
+            self.result(ranked, batch_id)
+            alerts = ranked.select(
+                F.unix_seconds("window_start").alias("utime_start"),
+                F.unix_seconds("window_end").alias("utime_end"),
+                "ip", "cnt", "uniqCnt", "ratio",
+            )
+            self.alerts(alerts.select("utime_start", "ip", alert_line(self.profile.separator).alias("alert")), batch_id)
+            self.blocklist(alerts, batch_id)
+        finally:
+            ranked.unpersist()
+
+
+def arrival_job(
+    records: DataFrame,
+    paths: JobPaths,
+    profile: RuleProfile = DSTREAM,
+    run_once: bool = False,
+    lateness_s: int = 60,
+    clock=None,
+):
+    """Kafka records -> arrival-time windows over the record timestamp -> ranked bots -> sinks.
+
+    Each window is analysed once, after the watermark on the record
+    timestamp (allowing ``lateness_s`` of disorder between partitions)
+    passes its end.  Append mode keeps only open windows in state.
+    """
+    from botwatch.operators.windows import window_features
+
+    events = K.read_events(records)
+    arrival = profile.with_(time_basis="arrival")
+    extra = {"first_time": ("min", "unix_time"), "last_time": ("max", "unix_time")}
+    timed = events.withWatermark("timestamp", f"{lateness_s} seconds")
+    feats = window_features(timed, arrival, extra, arrival_col="timestamp")
+    sinks = ArrivalWindowSinks(paths, profile, clock)
+    q = SD.start(feats, sinks, paths.checkpoint, "append", SD.trigger_of(profile, run_once), "arrival_windows")
+    return q, sinks

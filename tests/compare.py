@@ -30,7 +30,7 @@ def _norm(df):
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             df[c] = s.astype("datetime64[us]").astype(str)
         elif df[c].dtype == object:
-            df[c] = df[c].map(lambda v: repr(sorted(v, key=repr)) if isinstance(v, (list, np.ndarray)) else v)
+            df[c] = df[c].map(lambda v: repr(sorted(_scalar(x) for x in v)) if isinstance(v, (list, np.ndarray)) else v)
     df = df.astype(object).where(df.notna(), None).map(_scalar)
     return df.sort_values(list(df.columns)).reset_index(drop=True)
 
