@@ -51,8 +51,26 @@ def detections_for(events: DataFrame, profile: RuleProfile) -> DataFrame:
     return flat.select(F.lit(profile.name).alias("profile"), "window_start", "window_end", "ip", "cnt", "uniqCnt", "ratio")
 
 
+def _feature_key(p: RuleProfile) -> tuple:
+    """Profiles with equal keys share one feature aggregate; only their rules differ."""
+    return (p.time_basis, p.window_s, p.slide_s, p.click_label.lower(), p.view_label.lower())
+
+
 def detect_bots_by_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Detections of every stored profile, each with its own clock, thresholds, window and NaN rule."""
+    """Detections of every stored profile, each with its own clock, thresholds, window and NaN rule.
+
+    Profiles that window the same clock the same way with the same labels
+    share one aggregate over the log and differ only in the rule filter, so
+    the log is aggregated once per distinct window setup, not per profile.
+    """
     events = click_events(spark, root).select("ip", "unix_time", "type", "category_id", "arrival_ts")
-    parts = [detections_for(events, p) for p in load_profiles(spark, root)]
+    groups: dict[tuple, list[RuleProfile]] = {}
+    for p in load_profiles(spark, root):
+        groups.setdefault(_feature_key(p), []).append(p)
+    parts = []
+    for profiles in groups.values():
+        feats = flatten_window(window_features(events, profiles[0]), "window_start", "window_end")
+        # one row per profile whose rules the group breaks
+        passing = F.filter(F.array(*[F.when(bot_rule(p), F.lit(p.name)) for p in profiles]), lambda x: x.isNotNull())
+        parts.append(feats.select(F.explode(passing).alias("profile"), "window_start", "window_end", "ip", "cnt", "uniqCnt", "ratio"))
     return reduce(DataFrame.unionByName, parts)
