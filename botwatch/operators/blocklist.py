@@ -175,3 +175,39 @@ def entry_timeline(writes: DataFrame, ttl_s: int = 90) -> DataFrame:
 def final_live(timeline: DataFrame, last_clock: Column) -> DataFrame:
     """Entries of a timeline still live after the last batch: ``expires_at > last_clock``."""
     return timeline.where(F.col("expires_at") > last_clock).select(*ENTRY_COLUMNS)
+
+
+def traffic_while_blocked(events: DataFrame, entries: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """Requests each blocklist entry covered: rows of its address arriving in [created_at, expires_at).
+
+    A range join written as an equi-join: each entry is listed once per
+    ``bucket_s`` arrival bucket it overlaps (a 90 s entry touches at most
+    three one-minute buckets), events join on (trimmed ip, bucket), and
+    the exact range is checked after.  Entries of one address never
+    overlap, so each event meets at most a couple of candidates; nothing
+    pairs all of an address's events with all of its entries.
+
+    Columns: ip, created_at, expires_at, hits, clicks (0 when none).
+    """
+    us = bucket_s * 1_000_000
+    first = F.floor(F.unix_micros("created_at") / us)
+    last = F.floor((F.unix_micros("expires_at") - 1) / us)
+    spans = entries.where(F.col("expires_at").isNotNull()).select(
+        "ip", "created_at", "expires_at", F.explode(F.sequence(first, last)).alias("_bucket")
+    )
+    ev = events.where(F.col("ip").isNotNull()).select(
+        trim_ws("ip").alias("ip"),
+        "arrival_ts",
+        F.coalesce(F.lower("type") == "click", F.lit(False)).alias("_click"),
+        F.floor(F.unix_micros("arrival_ts") / us).alias("_bucket"),
+    )
+    inside = (F.col("arrival_ts") >= F.col("created_at")) & (F.col("arrival_ts") < F.col("expires_at"))
+    hits = ev.join(spans, ["ip", "_bucket"]).where(inside).groupBy("ip", "created_at").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_if("_click").alias("clicks")
+    )
+    out = entries.select("ip", "created_at", "expires_at").join(hits, ["ip", "created_at"], "left")
+    return out.select(
+        "ip", "created_at", "expires_at",
+        F.coalesce("hits", F.lit(0)).alias("hits"),
+        F.coalesce("clicks", F.lit(0)).alias("clicks"),
+    )

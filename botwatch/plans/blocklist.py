@@ -70,3 +70,15 @@ def blocklist_sink_job(spark: SparkSession, root: str, ttl_s: int = 90) -> DataF
     feed = _feed(spark, root)
     last_clock = feed.agg(F.max("written_at")).scalar()
     return B.final_live(B.entry_timeline(B.batch_writes(feed), ttl_s), last_clock)
+
+
+def blocklist_hits(spark: SparkSession, root: str, ttl_s: int = 90) -> DataFrame:
+    """Traffic each blocklist entry covered: requests (and clicks) its address sent while blocked.
+
+    Entries come from replaying the alert feed (:func:`blocklist_timeline`);
+    requests are click_events rows matched on trimmed address and arrival
+    time.  It measures how much traffic the blocklist actually stopped.
+    """
+    entries = B.entry_timeline(B.batch_writes(_feed(spark, root)), ttl_s)
+    events = click_events(spark, root).select("ip", "type", "arrival_ts")
+    return B.traffic_while_blocked(events, entries)

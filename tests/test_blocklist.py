@@ -142,3 +142,22 @@ def test_idempotent_sink_and_upsert(spark, sf001, scratch):
     assert merged.count() == merged.select("ip").distinct().count()
     again = BL.blocklist_upsert(spark, sf001, out_dir=scratch)
     assert again.exceptAll(merged).count() == 0
+
+
+def test_blocklist_hits_against_duckdb(spark, sf001):
+    import duckdb
+
+    from botwatch.plans.sql import statement
+
+    got = BL.blocklist_hits(spark, sf001).toPandas()
+    timeline = BL.blocklist_timeline(spark, sf001).select("ip", "created_at", "expires_at").toPandas()
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    con.register("tl", timeline)
+    con.sql("CREATE VIEW blocklist_timeline AS SELECT ip, CAST(created_at AS TIMESTAMPTZ) AS created_at, CAST(expires_at AS TIMESTAMPTZ) AS expires_at FROM tl")
+    con.sql(f"CREATE VIEW click_events AS SELECT * FROM read_parquet('{sf001}/click_events.parquet')")
+    want = con.sql(statement("blocklist_hits")).df()
+    from tests.compare import assert_same
+
+    assert_same(got, want)
+    assert got.hits.sum() > 0
