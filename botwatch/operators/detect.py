@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.config import STRUCTURED, RuleProfile
-from botwatch.operators.rules import bot_rule
+from botwatch.operators.rules import bot_rule, category_rule, rate_rule, ratio_rule
 from botwatch.operators.windows import flatten_window, window_features, with_epoch_bounds
 
 DETECTION_COLUMNS = ["start", "end", "ip", "uniqCnt", "cnt", "ratio", "utime_start", "utime_end"]
@@ -40,8 +40,6 @@ def features_flat(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataF
 
 def rule_columns(df: DataFrame, profile: RuleProfile) -> DataFrame:
     """Add boolean columns ``pass_rate``, ``pass_categories`` and ``pass_ratio``."""
-    from botwatch.operators.rules import category_rule, rate_rule, ratio_rule
-
     return df.select(
         "*",
         rate_rule(profile).alias("pass_rate"),
@@ -51,4 +49,5 @@ def rule_columns(df: DataFrame, profile: RuleProfile) -> DataFrame:
 
 
 def is_infinite(c: str = "ratio"):
+    """True for a ratio of clicks without views."""
     return F.col(c) == F.lit(float("inf"))

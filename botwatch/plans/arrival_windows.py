@@ -6,56 +6,23 @@ Every row counts, whatever its ``unix_time``; the arrival preset flags
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from botwatch.config import DSTREAM, RuleProfile
-from botwatch.functions.timecols import utc_text
-from botwatch.operators.ranking import rank_within
+from botwatch.operators.arrival import ARRIVAL_COLUMNS, arrival_features_of, flat_arrival, snapshot_from_features
 from botwatch.operators.rules import bot_rule
-from botwatch.operators.windows import flatten_window, window_features
 from botwatch.sources.tables import click_events
 
-ARRIVAL_COLUMNS = ["window_start", "window_end", "ip", "cnt", "uniqCnt", "ratio", "first_time", "last_time"]
-
-
-def arrival_features_of(events: DataFrame, profile: RuleProfile = DSTREAM, arrival_col: str = "arrival_ts") -> DataFrame:
-    """Per (arrival window, ip): cnt, uniqCnt, ratio, first_time, last_time, plus the window struct."""
-    extra = {"first_time": ("min", "unix_time"), "last_time": ("max", "unix_time")}
-    return window_features(events, profile.with_(time_basis="arrival"), extra, arrival_col)
-
-
-def _flat(f: DataFrame) -> DataFrame:
-    return flatten_window(f, "window_start", "window_end")
-
 
 def arrival_features(spark: SparkSession, root: str, profile: RuleProfile = DSTREAM) -> DataFrame:
     """Unfiltered per (arrival window, ip) features."""
-    return _flat(arrival_features_of(click_events(spark, root), profile)).select(*ARRIVAL_COLUMNS)
+    return flat_arrival(arrival_features_of(click_events(spark, root), profile)).select(*ARRIVAL_COLUMNS)
 
 
 def arrival_bots(spark: SparkSession, root: str, profile: RuleProfile = DSTREAM) -> DataFrame:
     """Flagged (arrival window, ip) groups under the arrival preset."""
     f = arrival_features_of(click_events(spark, root), profile)
-    return _flat(f.where(bot_rule(profile))).select(*ARRIVAL_COLUMNS)
-
-
-def snapshot_from_features(f: DataFrame, profile: RuleProfile = DSTREAM) -> DataFrame:
-    """Per-window batch analysis of arrival features: window volume, rules, rank by cnt.
-
-    The window total is a sum over the window's groups, taken before the
-    rules; the shuffle by window serves both the total and the rank.
-    """
-    per_window = Window.partitionBy("window_start")
-    flat = _flat(f).withColumn("total_events", F.sum("cnt").over(per_window))
-    flagged = flat.where(bot_rule(profile))
-    ranked = rank_within(flagged, ["window_start"], [F.col("cnt").desc(), F.col("ip").asc_nulls_last()])
-    return ranked.select(
-        *ARRIVAL_COLUMNS,
-        "total_events",
-        utc_text("window_end").alias("batch_time"),
-        "rank",
-    )
+    return flat_arrival(f.where(bot_rule(profile))).select(*ARRIVAL_COLUMNS)
 
 
 def snapshot_bots(spark: SparkSession, root: str, profile: RuleProfile = DSTREAM) -> DataFrame:

@@ -2,43 +2,32 @@
 
 Windows follow the record timestamp (the broker's arrival clock), 120 s
 sliding by 60 s; the arrival preset flags ``cnt > 58``, ``uniqCnt > 15``
-and ``ratio > 2.5`` with NaN failing.  On a live stream the same
-transform runs in append mode with a watermark on the record timestamp,
-so each window is analysed once after it closes.
+and ``ratio > 2.5`` with NaN failing.  On a live stream
+:func:`botwatch.streaming.jobs.arrival_job` runs the same analysis in
+append mode, once per window after it closes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from botwatch.config import DSTREAM, RuleProfile
-from botwatch.operators.ranking import rank_within
-from botwatch.operators.rules import bot_rule
-from botwatch.plans.arrival_windows import ARRIVAL_COLUMNS, arrival_features_of, snapshot_from_features
+from botwatch.operators.arrival import ARRIVAL_COLUMNS, arrival_features_of, ranked_arrival_bots, snapshot_from_features
 from botwatch.sources.kafka import read_events
 from botwatch.sources.tables import read_table
-from botwatch.operators.windows import flatten_window
 
 
-def _record_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_events(read_table(spark, root, "kafka_records"))
-
-
-def ranked_arrival_bots(events: DataFrame, profile: RuleProfile = DSTREAM, arrival_col: str = "timestamp") -> DataFrame:
-    """Flagged (arrival window, ip) rows ranked inside their window by cnt desc, then ip."""
-    f = arrival_features_of(events, profile, arrival_col).where(bot_rule(profile))
-    flat = flatten_window(f, "window_start", "window_end").select(*ARRIVAL_COLUMNS)
-    return rank_within(flat, ["window_start"], [F.col("cnt").desc(), F.col("ip").asc_nulls_last()])
+def _record_features(spark: SparkSession, root: str, profile: RuleProfile) -> DataFrame:
+    events = read_events(read_table(spark, root, "kafka_records"))
+    return arrival_features_of(events, profile, "timestamp")
 
 
 def dstream_window_job(spark: SparkSession, root: str, profile: RuleProfile = DSTREAM) -> DataFrame:
     """Flagged addresses per arrival window over both topics, ranked per window."""
-    return ranked_arrival_bots(_record_events(spark, root), profile)
+    return ranked_arrival_bots(_record_features(spark, root, profile), profile)
 
 
 def rdd_window_job(spark: SparkSession, root: str, profile: RuleProfile = DSTREAM) -> DataFrame:
     """Per arrival window: its volume, then flagged addresses ranked by count, with the window end as text."""
-    f = arrival_features_of(_record_events(spark, root), profile, "timestamp")
-    out = snapshot_from_features(f, profile)
+    out = snapshot_from_features(_record_features(spark, root, profile), profile)
     return out.select(*ARRIVAL_COLUMNS, "rank", "total_events", "batch_time")

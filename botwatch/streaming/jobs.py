@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botwatch.config import DSTREAM, STRUCTURED, RuleProfile
 from botwatch.functions.text import alert_line
+from botwatch.operators.arrival import arrival_features_of, snapshot_from_features
 from botwatch.sources import kafka as K
 from botwatch.sources.json_lines import scan_lines
 from botwatch.sources.landing import read_landed_lines, read_landed_text
@@ -174,8 +175,6 @@ class ArrivalWindowSinks:
         self.blocklist = BlocklistSink(paths.blocklist, profile.ttl_s or 90, **kwargs)
 
     def __call__(self, features: DataFrame, batch_id: int) -> None:
-        from botwatch.plans.arrival_windows import snapshot_from_features
-
         ranked = snapshot_from_features(features, self.profile).persist()
         try:
             self.result(ranked, batch_id)
@@ -204,13 +203,8 @@ def arrival_job(
     timestamp (allowing ``lateness_s`` of disorder between partitions)
     passes its end.  Append mode keeps only open windows in state.
     """
-    from botwatch.operators.windows import window_features
-
-    events = K.read_events(records)
-    arrival = profile.with_(time_basis="arrival")
-    extra = {"first_time": ("min", "unix_time"), "last_time": ("max", "unix_time")}
-    timed = events.withWatermark("timestamp", f"{lateness_s} seconds")
-    feats = window_features(timed, arrival, extra, arrival_col="timestamp")
+    timed = K.read_events(records).withWatermark("timestamp", f"{lateness_s} seconds")
+    feats = arrival_features_of(timed, profile, "timestamp")
     sinks = ArrivalWindowSinks(paths, profile, clock)
     q = SD.start(feats, sinks, paths.checkpoint, "append", SD.trigger_of(profile, run_once), "arrival_windows")
     return q, sinks

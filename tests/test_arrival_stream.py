@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from botwatch.config import DSTREAM
-from botwatch.plans.arrival_windows import snapshot_from_features, arrival_features_of
+from botwatch.operators.arrival import arrival_features_of, snapshot_from_features
 from botwatch.sources.kafka import read_events
 from botwatch.sources.landing import land_events
 from botwatch.streaming import jobs as J
