@@ -117,3 +117,32 @@ class BlocklistSink:
     def entries(self, spark) -> DataFrame | None:
         """The newest snapshot."""
         return self.folders.latest(spark)
+
+
+class KeyValueSink:
+    """Puts ``key -> value`` pairs of each micro-batch into an external key-value store.
+
+    ``client_factory()`` is called once per partition on the executors and
+    must return an object with ``put(key, value)`` and ``close()``.  Rows
+    are written where they are, partition by partition; nothing passes
+    through the driver.  Puts of a replayed batch repeat the same values
+    (keys are overwritten), so the store ends up the same.
+    """
+
+    def __init__(self, client_factory: Callable[[], object], key: str = "ip", value: str = "utime_end"):
+        self.client_factory = client_factory
+        self.key = key
+        self.value = value
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        factory = self.client_factory
+
+        def write(rows):
+            client = factory()
+            try:
+                for r in rows:
+                    client.put(r[0], r[1])
+            finally:
+                client.close()
+
+        batch.select(self.key, self.value).foreachPartition(write)
