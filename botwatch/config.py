@@ -71,7 +71,7 @@ DSTREAM = RuleProfile(
     nan_passes=False,
     separator=",",
 )
-# Settings of the golden end-to-end test: ratio rule 2 instead of 2.5.
+# The `test` profile: the event-time detector with a ratio rule of 2 instead of 2.5.
 TEST = RuleProfile(name="test", threshold_ratio=2.0, trigger_s=None, ttl_s=None)
 
 PRESETS = {p.name: p for p in (STRUCTURED, DSTREAM, TEST)}

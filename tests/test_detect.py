@@ -19,7 +19,7 @@ def test_against_duckdb(spark, sf001, name, fn):
     assert_same(fn(spark, sf001).toPandas(), duck(sf001, statement(name)))
 
 
-def golden_events():
+def burst_events():
     """The 240-event substitute for the golden test input: two addresses,
     four minutes, 30 events a minute every two seconds."""
     views = {"172.20.0.0": [7, 6, 7, 5], "172.20.0.1": [6, 9, 10, 6]}
@@ -33,8 +33,8 @@ def golden_events():
     return rows
 
 
-def test_golden_rows(spark):
-    got = detect_bots(spark.createDataFrame(golden_events(), EV), TEST)
+def test_two_address_burst(spark):
+    got = detect_bots(spark.createDataFrame(burst_events(), EV), TEST)
     got = {tuple(r) for r in got.select("utime_start", "utime_end", "ip", "uniqCnt", "cnt", "ratio").collect()}
     assert got == {
         (1543580040, 1543580160, "172.20.0.1", 19, 60, 2.75),
@@ -45,7 +45,7 @@ def test_golden_rows(spark):
         (1543579920, 1543580040, "172.20.0.0", 20, 60, 3.6153846153846154),
     }
     # With the production ratio rule of 2.5 the 41/19 row drops out.
-    prod = detect_bots(spark.createDataFrame(golden_events(), EV), STRUCTURED)
+    prod = detect_bots(spark.createDataFrame(burst_events(), EV), STRUCTURED)
     assert prod.count() == 5
 
 

@@ -55,7 +55,7 @@ def test_profile_is_exact(spark):
     assert (r.latest_type, r.latest_category) == ("click", 3)
 
 
-def golden_with_late_click():
+def burst_with_late_click():
     """The 240-event burst, then an event far ahead, then a late click for 172.20.0.0."""
     views = {"172.20.0.0": [7, 6, 7, 5], "172.20.0.1": [6, 9, 10, 6]}
     cats = {"172.20.0.0": [20, 19, 19, 19], "172.20.0.1": [19, 19, 19, 19]}
@@ -73,7 +73,7 @@ def golden_with_late_click():
 
 
 def test_late_click(spark):
-    df = spark.createDataFrame(golden_with_late_click(), EV + ", arrival_ts timestamp")
+    df = spark.createDataFrame(burst_with_late_click(), EV + ", arrival_ts timestamp")
     test = STRUCTURED.with_(threshold_ratio=2.0)
     complete = {(int(r.start.replace(tzinfo=timezone.utc).timestamp()), r.ip): r.cnt for r in features_flat(df, test).collect()}
     assert complete[(1543579920, "172.20.0.0")] == 61 and complete[(1543579980, "172.20.0.0")] == 61

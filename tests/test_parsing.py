@@ -16,7 +16,7 @@ WS = " \t\n\x0b\f\r"
 
 
 def py_event(text):
-    """Reference reading of one line: framing stripped, one JSON object, typed fields."""
+    """Plain-Python reading of one line: framing stripped, one JSON object, typed fields."""
     if text is None:
         return None
     s = text[1:] if text.startswith("\ufeff") else text
