@@ -20,8 +20,9 @@ def test_against_duckdb(spark, sf001, name, fn):
 
 
 def burst_events():
-    """The 240-event substitute for the golden test input: two addresses,
-    four minutes, 30 events a minute every two seconds."""
+    """240 made-up events: two addresses, four minutes, 30 events a minute
+    every two seconds, with per-minute view counts and category spreads
+    chosen so six (window, address) groups pass the rules."""
     views = {"172.20.0.0": [7, 6, 7, 5], "172.20.0.1": [6, 9, 10, 6]}
     cats = {"172.20.0.0": [20, 19, 19, 19], "172.20.0.1": [19, 19, 19, 19]}
     rows = []
