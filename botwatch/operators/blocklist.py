@@ -211,3 +211,22 @@ def traffic_while_blocked(events: DataFrame, entries: DataFrame, bucket_s: int =
         F.coalesce("hits", F.lit(0)).alias("hits"),
         F.coalesce("clicks", F.lit(0)).alias("clicks"),
     )
+
+
+def reblocks(timeline: DataFrame, within_s: int = 600) -> DataFrame:
+    """Entries created again for an address at most ``within_s`` seconds after its previous entry expired.
+
+    Columns: ip, expired_at, reblocked_at, gap_s (seconds between the two,
+    with fractions), previous_end and utime_end.  A short gap means the
+    lifetime ended while the address was still misbehaving.  Partitioned by
+    address; an address's entries never overlap, so each has one predecessor.
+    """
+    by_ip = Window.partitionBy("ip").orderBy("created_at")
+    t = timeline.select(
+        "ip", "created_at", "utime_end",
+        F.lag("expires_at").over(by_ip).alias("expired_at"),
+        F.lag("utime_end").over(by_ip).alias("previous_end"),
+    )
+    gap = (F.unix_micros("created_at") - F.unix_micros("expired_at")) / F.lit(1_000_000.0)
+    t = t.withColumn("gap_s", gap).where(F.col("expired_at").isNotNull() & (F.col("gap_s") <= within_s))
+    return t.select("ip", "expired_at", F.col("created_at").alias("reblocked_at"), "gap_s", "previous_end", "utime_end")

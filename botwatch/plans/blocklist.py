@@ -82,3 +82,12 @@ def blocklist_hits(spark: SparkSession, root: str, ttl_s: int = 90) -> DataFrame
     entries = B.entry_timeline(B.batch_writes(_feed(spark, root)), ttl_s)
     events = click_events(spark, root).select("ip", "type", "arrival_ts")
     return B.traffic_while_blocked(events, entries)
+
+
+def repeat_offenders(spark: SparkSession, root: str, within_s: int = 600, ttl_s: int = 90) -> DataFrame:
+    """Addresses blocked again within ``within_s`` seconds of their entry expiring, with the gap.
+
+    Built on the replayed alert feed (:func:`blocklist_timeline`); many short
+    gaps suggest the entry lifetime is too short for the traffic.
+    """
+    return B.reblocks(B.entry_timeline(B.batch_writes(_feed(spark, root)), ttl_s), within_s)

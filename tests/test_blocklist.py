@@ -161,3 +161,18 @@ def test_blocklist_hits_against_duckdb(spark, sf001):
 
     assert_same(got, want)
     assert got.hits.sum() > 0
+
+
+def test_repeat_offenders(spark, sf001):
+    tl = BL.blocklist_timeline(spark, sf001).toPandas().sort_values(["ip", "created_at"])
+    want = []
+    for ip, g in tl.groupby("ip"):
+        rows = list(g.itertuples())
+        for a, b in zip(rows, rows[1:]):
+            gap = (pd.Timestamp(b.created_at) - pd.Timestamp(a.expires_at)).total_seconds()
+            if gap <= 600:
+                want.append((ip, round(gap, 6), int(a.utime_end), int(b.utime_end)))
+    got = BL.repeat_offenders(spark, sf001).toPandas()
+    have = [(r.ip, round(r.gap_s, 6), int(r.previous_end), int(r.utime_end)) for r in got.itertuples()]
+    assert sorted(have) == sorted(want) and len(want) > 0
+    assert (got.gap_s >= 0).all()
