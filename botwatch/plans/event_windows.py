@@ -17,6 +17,7 @@ from botwatch.functions.text import alert_line
 from botwatch.functions.timecols import utc_text
 from botwatch.operators import detect as D
 from botwatch.operators.ranking import global_rank, rank_within, top_k_within
+from botwatch.operators.share import bot_share_by_category as share_by_category
 from botwatch.operators.rules import bot_rule, category_rule, rate_rule, ratio_rule
 from botwatch.operators.windows import flatten_window, window_features, windowed
 from botwatch.sources.tables import click_events
@@ -216,3 +217,9 @@ def bots_per_window(spark: SparkSession, root: str, profile: RuleProfile = STRUC
         F.sum("cnt").cast("long").alias("events"),
         F.count_if(bot_rule(profile)).alias("bots"),
     )
+
+
+def bot_share_by_category(spark: SparkSession, root: str, profile: RuleProfile = STRUCTURED) -> DataFrame:
+    """Per page category and hour: requests, requests from flagged (window, ip) groups, and the share."""
+    events = _events(spark, root)
+    return share_by_category(events, D.detect_bots(events, profile), profile)

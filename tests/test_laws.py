@@ -107,3 +107,24 @@ def test_snapshot_bots(spark, sf001):
         assert g[(r.window_start, r.ip)] == (r.rank, totals[r.window_start])
     assert set(got.batch_time.str.len()) <= {23}
     assert AW.arrival_bots(spark, sf001).count() == len(flagged)
+
+
+def test_bot_share_by_category(spark, sf001):
+    ev = pd.read_parquet(f"{sf001}/click_events.parquet")
+    ev = ev[ev.unix_time.between(0, 253402300799)].copy()
+    det = E.detect_bots(spark, sf001).toPandas()
+    flagged = {(r.ip, r.utime_start) for r in det.itertuples()}
+    s1 = (ev.unix_time // 60) * 60
+    ev["bot"] = [((ip, a) in flagged) or ((ip, a - 60) in flagged) for ip, a in zip(ev.ip.where(ev.ip.notna(), None), s1)]
+    ev["hour"] = (ev.unix_time // 3600) * 3600
+    ev["cat"] = ev.category_id.astype("float").fillna(-1)
+    want = ev.groupby(["cat", "hour"]).agg(requests=("bot", "size"), bot=("bot", "sum"))
+    got = E.bot_share_by_category(spark, sf001).toPandas()
+    assert len(got) == len(want)
+    got["cat"] = got.category_id.astype("float").fillna(-1)
+    got["h"] = [int(pd.Timestamp(h).tz_localize("UTC").timestamp()) if pd.Timestamp(h).tzinfo is None else int(pd.Timestamp(h).timestamp()) for h in got.hour]
+    for r in got.itertuples():
+        w = want.loc[(r.cat, r.h)]
+        assert (r.requests, r.bot_requests) == (w.requests, w.bot)
+        assert abs(r.bot_share - w.bot / w.requests) < 1e-12
+    assert got.bot_requests.sum() > 0
