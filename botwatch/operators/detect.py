@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.config import STRUCTURED, RuleProfile
@@ -51,3 +51,25 @@ def rule_columns(df: DataFrame, profile: RuleProfile) -> DataFrame:
 def is_infinite(c: str = "ratio"):
     """True for a ratio of clicks without views."""
     return F.col(c) == F.lit(float("inf"))
+
+
+def sessions_of(detections: DataFrame) -> DataFrame:
+    """Merge each address's overlapping or touching flagged windows into sessions.
+
+    Gaps and islands with window functions partitioned by address: a
+    detection opens a new session when it starts after every earlier
+    window of the address has ended.  Columns: ip, session_start,
+    session_end (epoch seconds), windows, peak_cnt, peak_uniqCnt.
+    """
+    by_ip = Window.partitionBy("ip").orderBy("utime_start", "utime_end")
+    before = by_ip.rowsBetween(Window.unboundedPreceding, -1)
+    opened = F.coalesce(F.col("utime_start") > F.max("utime_end").over(before), F.lit(True))
+    marked = detections.withColumn("_new", opened.cast("int"))
+    marked = marked.withColumn("_session", F.sum("_new").over(by_ip.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.groupBy("ip", "_session").agg(
+        F.min("utime_start").alias("session_start"),
+        F.max("utime_end").alias("session_end"),
+        F.count(F.lit(1)).alias("windows"),
+        F.max("cnt").alias("peak_cnt"),
+        F.max("uniqCnt").alias("peak_uniqCnt"),
+    ).drop("_session")

@@ -223,3 +223,8 @@ def bot_share_by_category(spark: SparkSession, root: str, profile: RuleProfile =
     """Per page category and hour: requests, requests from flagged (window, ip) groups, and the share."""
     events = _events(spark, root)
     return share_by_category(events, D.detect_bots(events, profile), profile)
+
+
+def bot_sessions(spark: SparkSession, root: str, profile: RuleProfile = STRUCTURED) -> DataFrame:
+    """Attacks rather than windows: each address's overlapping flagged windows merged into sessions."""
+    return D.sessions_of(detect_bots(spark, root, profile))

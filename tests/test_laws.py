@@ -128,3 +128,22 @@ def test_bot_share_by_category(spark, sf001):
         assert (r.requests, r.bot_requests) == (w.requests, w.bot)
         assert abs(r.bot_share - w.bot / w.requests) < 1e-12
     assert got.bot_requests.sum() > 0
+
+
+def test_bot_sessions(spark, sf001):
+    det = E.detect_bots(spark, sf001).toPandas().sort_values(["ip", "utime_start", "utime_end"], na_position="last")
+    want = []
+    for ip, g in det.groupby(det.ip.fillna("\x00null"), sort=False):
+        cur = None
+        for r in g.itertuples():
+            if cur is None or r.utime_start > cur[1]:
+                if cur:
+                    want.append(cur)
+                cur = [r.utime_start, r.utime_end, 1, r.cnt, r.uniqCnt, ip]
+            else:
+                cur = [cur[0], max(cur[1], r.utime_end), cur[2] + 1, max(cur[3], r.cnt), max(cur[4], r.uniqCnt), ip]
+        want.append(cur)
+    got = E.bot_sessions(spark, sf001).toPandas()
+    have = sorted((r.ip if r.ip is not None else "\x00null", r.session_start, r.session_end, r.windows, r.peak_cnt, r.peak_uniqCnt) for r in got.itertuples())
+    assert have == sorted((w[5], w[0], w[1], w[2], w[3], w[4]) for w in want)
+    assert len(have) < len(det)
