@@ -3,8 +3,8 @@
 A window is ``[start, start + window_s)`` with ``start`` a multiple of
 ``slide_s`` (epoch aligned), so each row joins ``window_s / slide_s``
 windows.  Spark's ``window()`` expands rows in the map stage; the feature
-aggregate then combines partially before the shuffle, so a hot address
-sends one partial row per window and task, not one per request.
+aggregates then combine partially before each shuffle, so a hot address
+sends one partial row per window, category and task, not one per request.
 """
 
 from __future__ import annotations
