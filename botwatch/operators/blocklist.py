@@ -230,3 +230,23 @@ def reblocks(timeline: DataFrame, within_s: int = 600) -> DataFrame:
     gap = (F.unix_micros("created_at") - F.unix_micros("expired_at")) / F.lit(1_000_000.0)
     t = t.withColumn("gap_s", gap).where(F.col("expired_at").isNotNull() & (F.col("gap_s") <= within_s))
     return t.select("ip", "expired_at", F.col("created_at").alias("reblocked_at"), "gap_s", "previous_end", "utime_end")
+
+
+def continue_entries(live: DataFrame, writes: DataFrame, ttl_s: int = 90) -> DataFrame:
+    """Blocklist entries after applying ``writes`` (see :func:`batch_writes`) to the ``live`` entries.
+
+    Each live entry joins the chain as a write at its creation time: an
+    entry is always created by the first write of its chain, so replaying
+    it that way and then the new writes gives exactly the entries a
+    batch-by-batch sink would hold.  Returns every entry the writes touch
+    or create, plus the untouched live ones (ip, utime_end, created_at,
+    expires_at); callers drop those expired at their clock.
+    """
+    seeds = live.select(
+        "ip",
+        F.unix_micros("created_at").alias("clock_us"),
+        F.lit("").alias("detector_id"),
+        F.lit(-1).cast("long").alias("batch_id"),
+        F.col("utime_end").alias("end"),
+    )
+    return entry_timeline(seeds.unionByName(writes.select("ip", "clock_us", "detector_id", "batch_id", "end")), ttl_s).select(*ENTRY_COLUMNS)

@@ -22,7 +22,7 @@ from botwatch.sources import kafka as K
 from botwatch.sources.json_lines import scan_lines
 from botwatch.sources.landing import read_landed_lines, read_landed_text
 from botwatch.streaming import detector as SD
-from botwatch.streaming.sinks import BlocklistSink, CompleteTable, DeliverOnce, UpsertTable
+from botwatch.streaming.sinks import AlertFeedSink, BlocklistSink, CompleteTable, DeliverOnce, UpsertTable
 from botwatch.streaming.store import BatchFolders
 
 
@@ -208,3 +208,11 @@ def arrival_job(
     sinks = ArrivalWindowSinks(paths, profile, clock)
     q = SD.start(feats, sinks, paths.checkpoint, "append", SD.trigger_of(profile, run_once), "arrival_windows")
     return q, sinks
+
+
+def alert_sink_job(feed: DataFrame, root: str, checkpoint: str, ttl_s: int = 90, run_once: bool = False, blocklist: bool = True):
+    """Stream of alert lines -> :class:`AlertFeedSink` (delivered rows, batch keys, blocklist snapshots)."""
+    sink = AlertFeedSink(root, ttl_s, blocklist)
+    trigger = {"availableNow": True} if run_once else {"processingTime": "60 seconds"}
+    q = feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(**trigger).start()
+    return q, sink

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from botwatch.operators.blocklist import ENTRY_COLUMNS, merge_detections
+from botwatch.operators.blocklist import ENTRY_COLUMNS, batch_writes, continue_entries, delivered_once, merge_detections
 from botwatch.functions.timecols import instant
 from botwatch.streaming.store import BatchFolders
 
@@ -146,3 +146,61 @@ class KeyValueSink:
                 client.close()
 
         batch.select(self.key, self.value).foreachPartition(write)
+
+
+class AlertFeedSink:
+    """Applies a stream of alert lines to the blocklist, each alert batch once.
+
+    Input rows: detector_id, batch_id, written_at, alert.  One micro-batch
+    may carry many alert batches and replays of them.  Per micro-batch the
+    sink
+
+    1. drops alert batches whose (detector_id, batch_id) an earlier
+       micro-batch delivered, and keeps the first delivery of the rest;
+    2. stores those rows and records their batch keys;
+    3. unless ``blocklist`` is off, applies them in clock order to the entries live in the previous
+       snapshot (creation-based expiry, updates never extend an entry) and
+       writes the entries still live after its last clock as a new snapshot.
+
+    Every output is written once per micro-batch id, and a retried
+    micro-batch reads only what earlier ids committed, so it repeats its
+    own result exactly.
+    """
+
+    def __init__(self, root: str, ttl_s: int = 90, blocklist: bool = True):
+        self.rows = BatchFolders(f"{root}/rows")
+        self.keys = BatchFolders(f"{root}/delivered")
+        self.snapshots = BatchFolders(f"{root}/blocklist", prefix="snapshot")
+        self.ttl_s = ttl_s
+        self.blocklist = blocklist
+
+    def __call__(self, feed: DataFrame, batch_id: int) -> None:
+        spark = feed.sparkSession
+        done = self.snapshots if self.blocklist else self.keys
+        if done.is_committed(spark, batch_id):
+            return
+        fresh = feed.select("detector_id", "batch_id", "written_at", "alert")
+        seen = self.keys.read_before(spark, batch_id)
+        if seen is not None:
+            fresh = fresh.join(seen, ["detector_id", "batch_id"], "left_anti")
+        fresh = delivered_once(fresh).persist()
+        try:
+            self.rows.write_once(fresh, batch_id)
+            self.keys.write_once(fresh.select("detector_id", "batch_id").distinct(), batch_id)
+            if not self.blocklist:
+                return
+            prev = self.snapshots.latest(spark, before=batch_id)
+            if prev is None:
+                prev = spark.createDataFrame([], ENTRY_SCHEMA)
+            last = fresh.agg(F.max("written_at")).scalar()
+            entries = continue_entries(prev, batch_writes(fresh), self.ttl_s)
+            live = entries.where(F.col("expires_at").isNull() | (F.col("expires_at") > F.coalesce(last, F.col("expires_at"))))
+            self.snapshots.write_once(live, batch_id)
+        finally:
+            fresh.unpersist()
+
+    def delivered(self, spark) -> DataFrame | None:
+        return self.rows.read_all(spark)
+
+    def entries(self, spark) -> DataFrame | None:
+        return self.snapshots.latest(spark)

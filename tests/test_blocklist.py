@@ -176,3 +176,34 @@ def test_repeat_offenders(spark, sf001):
     have = [(r.ip, round(r.gap_s, 6), int(r.previous_end), int(r.utime_end)) for r in got.itertuples()]
     assert sorted(have) == sorted(want) and len(want) > 0
     assert (got.gap_s >= 0).all()
+
+
+def test_alert_stream_snapshots_match_replay(spark, sf001):
+    """Every blocklist snapshot of the streaming alert sink equals the replay cut at its last clock."""
+    import tempfile
+
+    from botwatch.sources.landing import land_events
+    from botwatch.streaming import jobs as J
+    from botwatch.streaming.detector import run_to_end
+
+    feed = spark.read.parquet(f"{sf001}/alert_feed.parquet").select("detector_id", "batch_id", "written_at", "alert")
+    work = tempfile.mkdtemp(prefix="run-")
+    phase = F.floor(F.unix_seconds("written_at") / (12 * 3600))
+    phases = [r[0] for r in feed.select(phase.alias("p")).distinct().orderBy("p").collect()]
+    sink = None
+    for p in phases:
+        land_events(feed.where(phase == p), f"{work}/landing")
+        q, sink = J.alert_sink_job(spark.readStream.schema(feed.schema).parquet(f"{work}/landing"), f"{work}/sink", f"{work}/ck", run_once=True)
+        run_to_end(q)
+    ids = sink.snapshots.committed(spark)
+    assert len(ids) >= 3
+    checked = 0
+    for i in ids:
+        upto = sink.rows.read_before(spark, i + 1)
+        last = upto.agg(F.max("written_at")).collect()[0][0]
+        want = B.final_live(B.entry_timeline(B.batch_writes(upto)), F.lit(last))
+        got = sink.snapshots.read(spark, i)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        checked += want.count()
+    assert checked > 0
+    assert sink.delivered(spark).count() == BL.idempotent_sink(spark, sf001).count()
