@@ -194,7 +194,8 @@ class AlertFeedSink:
                 prev = spark.createDataFrame([], ENTRY_SCHEMA)
             last = fresh.agg(F.max("written_at")).scalar()
             entries = continue_entries(prev, batch_writes(fresh), self.ttl_s)
-            live = entries.where(F.col("expires_at").isNull() | (F.col("expires_at") > F.coalesce(last, F.col("expires_at"))))
+            # a micro-batch of replays only has no clock: its entries carry over unchanged
+            live = entries.where(F.col("expires_at").isNull() | last.isNull() | (F.col("expires_at") > last))
             self.snapshots.write_once(live, batch_id)
         finally:
             fresh.unpersist()

@@ -207,3 +207,16 @@ def test_alert_stream_snapshots_match_replay(spark, sf001):
         checked += want.count()
     assert checked > 0
     assert sink.delivered(spark).count() == BL.idempotent_sink(spark, sf001).count()
+
+
+def test_alert_sink_replay_only_batch_keeps_entries(spark, scratch):
+    from botwatch.streaming.sinks import AlertFeedSink
+
+    # made-up alert batches for the test
+    first = spark.createDataFrame([("d-a", 1, at(0), "0, 120, 10.0.0.1, 70, 20, 3.0")], FEED)
+    sink = AlertFeedSink(scratch, 90)
+    sink(first, 0)
+    sink(first, 1)  # the same alert batch delivered again in a later micro-batch
+    got = [(r.ip, r.utime_end) for r in sink.entries(spark).collect()]
+    assert got == [("10.0.0.1", 120)]
+    assert sink.delivered(spark).count() == 1
