@@ -158,9 +158,10 @@ class AlertFeedSink:
     1. drops alert batches whose (detector_id, batch_id) an earlier
        micro-batch delivered, and keeps the first delivery of the rest;
     2. stores those rows and records their batch keys;
-    3. unless ``blocklist`` is off, applies them in clock order to the entries live in the previous
-       snapshot (creation-based expiry, updates never extend an entry) and
-       writes the entries still live after its last clock as a new snapshot.
+    3. unless ``blocklist`` is off, applies them in clock order to the
+       entries live in the previous snapshot (creation-based expiry,
+       updates never extend an entry) and writes the entries still live
+       after its last clock as a new snapshot.
 
     Every output is written once per micro-batch id, and a retried
     micro-batch reads only what earlier ids committed, so it repeats its
