@@ -56,6 +56,7 @@ class RuleProfile:
             raise ValueError("need 0 < slide_s <= window_s")
 
     def with_(self, **changes) -> "RuleProfile":
+        """A copy with some settings changed."""
         return replace(self, **changes)
 
 

@@ -118,6 +118,7 @@ _ENTRY_SCHEMA = T.StructType(
 
 def _entries_of_run(ttl_us: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Entries of one run of writes, following the creation chain in clock order."""
         pdf = pdf.sort_values(["clock_us", "detector_id", "batch_id"], kind="stable")
         clocks = pdf["clock_us"].to_numpy()
         ends = pdf["end"].to_numpy()

@@ -62,6 +62,7 @@ def feature_aggs(profile: RuleProfile) -> dict[str, Column]:
 
 
 def with_ratio(df: DataFrame) -> DataFrame:
+    """Add ``ratio``, clicks over views (Infinity without views, NaN without either)."""
     return df.withColumn("ratio", safe_ratio("clicks", "views"))
 
 

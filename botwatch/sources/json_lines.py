@@ -30,6 +30,7 @@ def _col(c: Column | str) -> Column:
 
 
 def without_bom(c: Column | str) -> Column:
+    """Drop one leading byte-order mark."""
     return F.regexp_replace(_col(c), "^" + BOM, "")
 
 

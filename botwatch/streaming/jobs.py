@@ -34,18 +34,22 @@ class JobPaths:
 
     @property
     def checkpoint(self) -> str:
+        """Query checkpoint: source progress, state and batch ids."""
         return f"{self.root}/checkpoint"
 
     @property
     def results(self) -> str:
+        """Detections, one folder per micro-batch."""
         return f"{self.root}/results"
 
     @property
     def alerts(self) -> str:
+        """Alert lines, one folder per micro-batch."""
         return f"{self.root}/alerts"
 
     @property
     def blocklist(self) -> str:
+        """Blocklist snapshots, one per micro-batch."""
         return f"{self.root}/blocklist"
 
 

@@ -28,6 +28,7 @@ ENTRY_SCHEMA = T.StructType(
 
 
 def wall_clock(_batch_id: int) -> datetime:
+    """The current UTC time, used as a batch clock."""
     return datetime.now(timezone.utc)
 
 
@@ -60,6 +61,7 @@ class CompleteTable:
         self.refresh(self.session or batch.sparkSession)
 
     def refresh(self, spark) -> DataFrame | None:
+        """Point the view at the newest committed result and return it."""
         df = self.folders.latest(spark)
         if df is not None:
             df.createOrReplaceTempView(self.name)
@@ -81,6 +83,7 @@ class UpsertTable:
         self.folders.write_once(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     def current(self, spark) -> DataFrame | None:
+        """Per key, the row of the newest batch that wrote it."""
         df = self.folders.read_all(spark)
         if df is None:
             return None
@@ -138,6 +141,7 @@ class KeyValueSink:
         factory = self.client_factory
 
         def write(rows):
+            """Put one partition's rows through its own client."""
             client = factory()
             try:
                 for r in rows:
@@ -202,7 +206,9 @@ class AlertFeedSink:
             fresh.unpersist()
 
     def delivered(self, spark) -> DataFrame | None:
+        """Every alert row delivered so far."""
         return self.rows.read_all(spark)
 
     def entries(self, spark) -> DataFrame | None:
+        """The newest blocklist snapshot."""
         return self.snapshots.latest(spark)
