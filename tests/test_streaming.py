@@ -45,3 +45,25 @@ def test_file_ingest_restarts_read_each_file_once(spark, tiny):
     got = spark.read.parquet(f"{work}/out")
     want = scan_lines(lines.select("file_name", "line_no", "value"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_update_mode_job_writes_results_alerts_and_blocklist(spark):
+    from botwatch.operators import watermark as W
+    from botwatch.streaming.store import BatchFolders
+    from tests.test_watermark import SCHEMA, small_stream
+
+    df = spark.createDataFrame(small_stream(), SCHEMA)
+    minute = (df["arrival_ts"].cast("long") / 60).cast("long")
+    keys = [r[0] for r in df.select(minute.alias("m")).distinct().orderBy("m").collect()]
+    work = tempfile.mkdtemp(prefix="run-")
+    paths = J.JobPaths(f"{work}/job")
+    for k in keys:
+        land_events(df.where(minute == k), f"{work}/landing")
+        q, sinks = J.start_detector(read_landed_events(spark, f"{work}/landing", df.schema), paths, STRUCTURED, "update", True)
+        run_to_end(q)
+    got = J.read_results(spark, paths, "update")
+    want = W.update_output(df, STRUCTURED)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    alerts = BatchFolders(paths.alerts).read_all(spark)
+    assert alerts.count() >= want.count()
+    assert {r.ip for r in sinks.blocklist.entries(spark).collect()} == {r.ip for r in want.collect()}
