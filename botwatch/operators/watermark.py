@@ -30,20 +30,35 @@ def with_batch(events: DataFrame, trigger_s: int = 60, arrival_col: str = "arriv
     return events.withColumn("batch", F.floor(F.unix_micros(arrival_col) / F.lit(trigger_s * 1_000_000)).cast("long"))
 
 
-def batch_watermarks(batched: DataFrame, delay_s: int) -> DataFrame:
+def batch_maxima(batched: DataFrame) -> DataFrame:
+    """Per batch: ``_bmax``, its greatest valid event time (null when it has none)."""
+    return batched.groupBy("batch").agg(F.max(F.when(valid_epoch("unix_time"), F.col("unix_time"))).alias("_bmax"))
+
+
+def batch_watermarks(batched: DataFrame, delay_s: int, maxima: DataFrame | None = None) -> DataFrame:
     """Per batch: ``wm``, greatest valid event time of earlier batches minus ``delay_s`` (null for none)."""
-    per = batched.groupBy("batch").agg(F.max(F.when(valid_epoch("unix_time"), F.col("unix_time"))).alias("_bmax"))
+    per = batch_maxima(batched) if maxima is None else maxima
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     return per.select("batch", (F.max("_bmax").over(earlier) - F.lit(delay_s)).alias("wm"))
 
 
-def counted_rows(events: DataFrame, profile: RuleProfile = STRUCTURED, arrival_col: str = "arrival_ts") -> DataFrame:
-    """Windowed event rows with ``batch``, ``wm`` and ``counts`` (the window ends after the watermark)."""
+def _counted(events: DataFrame, profile: RuleProfile, arrival_col: str) -> tuple[DataFrame, DataFrame]:
     batched = with_batch(events, profile.trigger_s or 60, arrival_col)
-    wms = batch_watermarks(batched, profile.watermark_s or 0)
+    maxima = batch_maxima(batched)
+    wms = batch_watermarks(batched, profile.watermark_s or 0, maxima)
     rows = windowed(batched, profile).join(wms, "batch", "left")
     end_s = F.unix_seconds(F.col("window.end"))
-    return rows.withColumn("counts", F.col("wm").isNull() | (end_s > F.col("wm")))
+    return rows.withColumn("counts", F.col("wm").isNull() | (end_s > F.col("wm"))), maxima
+
+
+def counted_rows(events: DataFrame, profile: RuleProfile = STRUCTURED, arrival_col: str = "arrival_ts") -> DataFrame:
+    """Windowed event rows with ``batch``, ``wm`` and ``counts`` (the window ends after the watermark).
+
+    The per-batch watermark table is one row per trigger interval; the
+    join with it is left to the planner, which broadcasts it when its
+    measured size allows.
+    """
+    return _counted(events, profile, arrival_col)[0]
 
 
 def final_watermark(events: DataFrame, delay_s: int) -> Column:
@@ -59,10 +74,15 @@ def dropped_rows(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFr
 
 
 def append_output(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
-    """Detections an append-mode stream writes: closed windows, counted rows only."""
-    rows = counted_rows(events, profile).where("counts")
-    g = grouped_features(rows, ["window", "ip"], profile)
-    closed = F.unix_seconds(F.col("window.end")) <= final_watermark(events, profile.watermark_s or 0)
+    """Detections an append-mode stream writes: closed windows, counted rows only.
+
+    The final watermark comes from the per-batch maxima the watermarks are
+    built from, not from another pass over the events.
+    """
+    rows, maxima = _counted(events, profile, "arrival_ts")
+    g = grouped_features(rows.where("counts"), ["window", "ip"], profile)
+    final = maxima.agg(F.max("_bmax") - F.lit(profile.watermark_s or 0)).scalar()
+    closed = F.unix_seconds(F.col("window.end")) <= final
     flagged = g.where(closed & bot_rule(profile))
     return with_epoch_bounds(flatten_window(flagged)).select(*DETECTION_COLUMNS)
 
@@ -71,18 +91,23 @@ def update_output(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataF
     """Table an update-mode stream leaves behind: per group, its row of the last batch
     in which it gained counted rows and passed the rules.
 
-    Counts are summed per (window, ip, batch) and accumulated over batches;
-    distinct categories accumulate by counting each category in the batch
-    where the group first saw it.  Both come from one union and one
-    aggregate, so a null address needs no null-safe join.
+    Counted rows are aggregated once per (window, ip, batch, category).
+    From that one aggregate come the per-batch counts, accumulated over
+    batches, and the distinct categories, accumulated by counting each
+    category in the batch where the group first saw it.  The two meet in
+    a union and one more aggregate, so a null address needs no null-safe
+    join.
     """
     rows = counted_rows(events, profile).where("counts")
     aggs = feature_aggs(profile)
+    base = rows.groupBy("window", "ip", "batch", "category_id").agg(
+        aggs["cnt"].alias("cnt"), aggs["clicks"].alias("clicks"), aggs["views"].alias("views")
+    )
     zero = F.lit(0).cast("long")
-    per_batch = rows.groupBy("window", "ip", "batch").agg(
-        aggs["cnt"].alias("cnt"), aggs["clicks"].alias("clicks"), aggs["views"].alias("views"), zero.alias("new_cats")
+    per_batch = base.groupBy("window", "ip", "batch").agg(
+        F.sum("cnt").alias("cnt"), F.sum("clicks").alias("clicks"), F.sum("views").alias("views"), zero.alias("new_cats")
     )
-    firsts = rows.where(F.col("category_id").isNotNull()).groupBy("window", "ip", "category_id").agg(F.min("batch").alias("batch"))
+    firsts = base.where(F.col("category_id").isNotNull()).groupBy("window", "ip", "category_id").agg(F.min("batch").alias("batch"))
     new_cats = firsts.groupBy("window", "ip", "batch").agg(
         zero.alias("cnt"), zero.alias("clicks"), zero.alias("views"), F.count(F.lit(1)).alias("new_cats")
     )
