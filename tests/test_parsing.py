@@ -142,3 +142,15 @@ def test_published_lines_decode_back(spark, sf001):
     rec = PA.publish_lines_to_topic(spark, sf001).selectExpr("file_name", "line_no", "decode(value, 'UTF-8') as value")
     lines = spark.read.parquet(f"{sf001}/click_lines.parquet")
     assert rec.exceptAll(lines).count() == 0 and lines.exceptAll(rec).count() == 0
+
+
+def test_framed_json_line_equals_its_csv_form(spark):
+    from botwatch.sources.csv_events import parse_csv_text
+    from botwatch.sources.json_lines import parse_event_text
+
+    df = spark.createDataFrame(
+        [('[{"ip": "172.10.1.138", "unix_time": 1543579862, "type": "click", "category_id": 1006},', "1543579862,1006,172.10.1.138,click")],
+        "j string, c string",
+    )
+    j, c = df.select(parse_event_text("j").alias("j"), parse_csv_text("c").alias("c")).collect()[0]
+    assert (j.ip, j.unix_time, j.type, j.category_id) == (c.ip, c.unix_time, c.type, c.category_id) == ("172.10.1.138", 1543579862, "click", 1006)
