@@ -3,8 +3,8 @@
 Each statement reads the tables as views named after them
 (``click_events`` ...).  They state what a query returns in plain SQL, so a
 test can compare the Spark plan with an independent engine.  A statement
-may use ``{window_features}`` or ``{detect_bots}`` to stand for those
-statements as subqueries.
+may use ``{window_features}``, ``{detect_bots}`` or ``{arrival_features}``
+to stand for those statements as subqueries.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def _text(name: str) -> str:
 def statement(name: str) -> str:
     """Text of ``<name>.sql`` stored beside the query code, with its subqueries filled in."""
     text = _text(name)
-    for inner in ("window_features", "detect_bots"):
+    for inner in ("window_features", "detect_bots", "arrival_features"):
         token = "{" + inner + "}"
         if token in text:
             text = text.replace(token, "(" + _text(inner) + ")")
@@ -49,4 +49,12 @@ STATEMENTS = {
     "idempotent_sink": ("alert_feed",),
     "late_arrivals": ("click_events",),
     "collected_lists": ("click_events",),
+    "rule_rate": ("click_events",),
+    "rule_categories": ("click_events",),
+    "rule_ratio": ("click_events",),
+    "click_view_ratio": ("click_events",),
+    "distinct_category_count": ("click_events",),
+    "sql_functions": ("click_events",),
+    "arrival_bots": ("click_events",),
+    "snapshot_bots": ("click_events",),
 }
