@@ -57,4 +57,5 @@ STATEMENTS = {
     "sql_functions": ("click_events",),
     "arrival_bots": ("click_events",),
     "snapshot_bots": ("click_events",),
+    "alert_entries": ("alert_feed",),
 }
