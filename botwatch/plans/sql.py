@@ -58,4 +58,6 @@ STATEMENTS = {
     "arrival_bots": ("click_events",),
     "snapshot_bots": ("click_events",),
     "alert_entries": ("alert_feed",),
+    "late_rows_dropped": ("click_events",),
+    "stream_append": ("click_events",),
 }
