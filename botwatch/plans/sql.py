@@ -60,4 +60,5 @@ STATEMENTS = {
     "alert_entries": ("alert_feed",),
     "late_rows_dropped": ("click_events",),
     "stream_append": ("click_events",),
+    "blocklist_upsert": ("blocklist_entries", "click_events"),
 }
