@@ -61,4 +61,6 @@ STATEMENTS = {
     "late_rows_dropped": ("click_events",),
     "stream_append": ("click_events",),
     "blocklist_upsert": ("blocklist_entries", "click_events"),
+    "bot_share_by_category": ("click_events",),
+    "bot_sessions": ("click_events",),
 }
