@@ -66,4 +66,6 @@ STATEMENTS = {
     "parse_log_lines": ("click_lines",),
     "scan_json_files": ("click_lines",),
     "quarantine_bad_lines": ("click_lines",),
+    "decode_payloads": ("kafka_records",),
+    "read_topics": ("kafka_records",),
 }
