@@ -3,8 +3,9 @@
 Each statement reads the tables as views named after them
 (``click_events`` ...).  They state what a query returns in plain SQL, so a
 test can compare the Spark plan with an independent engine.  A statement
-may use ``{window_features}``, ``{detect_bots}``, ``{arrival_features}`` or
-``{parse_log_lines}`` to stand for those statements as subqueries.
+may use ``{window_features}``, ``{detect_bots}``, ``{arrival_features}``,
+``{parse_log_lines}`` or ``{read_topics}`` to stand for those statements as
+subqueries.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def _text(name: str) -> str:
 def statement(name: str) -> str:
     """Text of ``<name>.sql`` stored beside the query code, with its subqueries filled in."""
     text = _text(name)
-    for inner in ("window_features", "detect_bots", "arrival_features", "parse_log_lines"):
+    for inner in ("window_features", "detect_bots", "arrival_features", "parse_log_lines", "read_topics"):
         token = "{" + inner + "}"
         if token in text:
             text = text.replace(token, "(" + _text(inner) + ")")
@@ -68,4 +69,6 @@ STATEMENTS = {
     "quarantine_bad_lines": ("click_lines",),
     "decode_payloads": ("kafka_records",),
     "read_topics": ("kafka_records",),
+    "dstream_window_job": ("kafka_records",),
+    "rdd_window_job": ("kafka_records",),
 }
