@@ -4,8 +4,8 @@ Each statement reads the tables as views named after them
 (``click_events`` ...).  They state what a query returns in plain SQL, so a
 test can compare the Spark plan with an independent engine.  A statement
 may use ``{window_features}``, ``{detect_bots}``, ``{arrival_features}``,
-``{parse_log_lines}`` or ``{read_topics}`` to stand for those statements as
-subqueries.
+``{parse_log_lines}``, ``{scan_json_files}`` or ``{read_topics}`` to stand for
+those statements as subqueries.
 """
 
 from __future__ import annotations
@@ -13,17 +13,26 @@ from __future__ import annotations
 from importlib import resources
 
 
+# queries whose result is, by design, that of another statement
+SAME_AS = {
+    "stream_complete": "detect_bots",
+    "stream_restart": "detect_bots",
+    "incremental_file_ingest": "scan_json_files",
+    "kafka_resume_offsets": "read_topics",
+}
+
+
 def _text(name: str) -> str:
-    return resources.files("botwatch.plans").joinpath(f"{name}.sql").read_text()
+    return resources.files("botwatch.plans").joinpath(f"{SAME_AS.get(name, name)}.sql").read_text()
 
 
 def statement(name: str) -> str:
     """Text of ``<name>.sql`` stored beside the query code, with its subqueries filled in."""
     text = _text(name)
-    for inner in ("window_features", "detect_bots", "arrival_features", "parse_log_lines", "read_topics"):
-        token = "{" + inner + "}"
-        if token in text:
-            text = text.replace(token, "(" + _text(inner) + ")")
+    inner = ("window_features", "detect_bots", "arrival_features", "parse_log_lines", "scan_json_files", "read_topics")
+    while any("{" + i + "}" in text for i in inner):
+        for i in inner:
+            text = text.replace("{" + i + "}", "(" + _text(i) + ")")
     return text
 
 
@@ -71,4 +80,11 @@ STATEMENTS = {
     "read_topics": ("kafka_records",),
     "dstream_window_job": ("kafka_records",),
     "rdd_window_job": ("kafka_records",),
+    "file_stream_job": ("click_lines",),
+    "kafka_stream_job": ("kafka_records",),
+    "parse_csv_events": ("click_events",),
+    "stream_complete": ("click_events",),
+    "stream_restart": ("click_events",),
+    "incremental_file_ingest": ("click_lines",),
+    "kafka_resume_offsets": ("kafka_records",),
 }
