@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once; work arrays hold eight bytes for each.
-BLOCK = 1 << 20
+BLOCK = 1 << 15
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -82,10 +82,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Words of some texts in order: 64-bit hash, byte span, and the first word of every text."""
+    """Words of some texts in order."""
 
     hashes: np.ndarray
     first: np.ndarray  # text i has the words first[i]:first[i + 1]
+    start: np.ndarray  # byte span of each word in the column's data
+    stop: np.ndarray
     stems: np.ndarray | None = None
 
 
@@ -97,7 +99,7 @@ def words(column: pa.Array, stem_bytes: int = 0) -> Words:
     data, offsets = text_bytes(column)
     cut = np.zeros(len(data) + 1, dtype=bool)  # a text begins or ends here
     cut[offsets] = True
-    hashes, stems, starts = [], [], []
+    hashes, stems, starts, stops = [], [], [], []
     at = 0
     while at < len(data):
         stop = _word_border(data, cut, at + BLOCK)
@@ -117,12 +119,16 @@ def words(column: pa.Array, stem_bytes: int = 0) -> Words:
         if stem_bytes:
             stems.append(span_hash(sums, first, np.minimum(last, first + stem_bytes)))
         starts.append(first + at)
+        stops.append(last + at)
         at = stop
     none = np.zeros(0, dtype=np.uint64)
-    where = np.concatenate(starts) if starts else np.zeros(0, dtype=np.int64)
+    nowhere = np.zeros(0, dtype=np.int64)
+    where = np.concatenate(starts) if starts else nowhere
     return Words(
         np.concatenate(hashes) if hashes else none,
         np.searchsorted(where, offsets),
+        where,
+        np.concatenate(stops) if stops else nowhere,
         (np.concatenate(stems) if stems else none) if stem_bytes else None,
     )
 
