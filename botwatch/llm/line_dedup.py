@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.llm.graph import components
@@ -47,9 +47,10 @@ def _buckets(lines: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
     """``code, other``: links between different lines whose shingle sets share ``percent`` of their union.
 
-    In every bucket the least line is compared with all others.  Those that are
-    not like it stay and are compared with the least among them, until no
-    bucket has two lines left; no pair list of a whole bucket is ever made.
+    In every bucket the least line is compared with all others, and those like
+    it leave.  The rest are compared with the four least among them, then with
+    the next sixteen, and so on until no bucket has two lines left.  Groups of
+    similar lines so cost one comparison per line, however large they are.
     """
     buckets = stored(_buckets(lines), "line-buckets")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
@@ -60,23 +61,26 @@ def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
         .select("code", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")),
         "line-shingles",
     )
-    links = None
+    links, hubs = None, 1
     while True:
-        hubs = waiting.groupBy("bucket").agg(F.min("code").alias("other"), F.count("*").alias("size")).where("size > 1").drop("size")
-        pairs = waiting.join(hubs, "bucket").where("code > other")
-        each = pairs.select("code", "other").distinct()
+        order = Window.partitionBy("bucket").orderBy("code")
+        first = waiting.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs).select("bucket", F.col("code").alias("other"))
+        pairs = waiting.join(first, "bucket").where("code > other")
         both = F.size(F.array_intersect("set", "set2"))
-        checked = stored(
-            each.join(sets, "code")
+        checked = (
+            pairs.select("code", "other").distinct()
+            .join(sets, "code")
             .join(sets.select(F.col("code").alias("other"), F.col("set").alias("set2")), "other")
-            .select("code", "other", (100 * both >= percent * (F.size("set") + F.size("set2") - both)).alias("linked")),
-            "line-pairs",
+            .where(100 * both >= percent * (F.size("set") + F.size("set2") - both))
         )
-        found = checked.where("linked").select("code", "other")
+        found = stored(checked.select("code", "other"), "line-links")
         links = found if links is None else links.union(found)
-        waiting = stored(pairs.join(checked.where("not linked"), ["code", "other"]).select("code", "bucket"), "line-members")
+        settled = pairs.join(found, ["code", "other"]).select("bucket", "code").union(first.select("bucket", F.col("other").alias("code")))
+        left = stored(waiting.join(settled, ["bucket", "code"], "left_anti"), "line-members")
+        waiting = left.join(left.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket", "left_semi")
         if waiting.isEmpty():
             return links
+        hubs *= 4
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
