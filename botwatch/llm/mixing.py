@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from botwatch.llm.tables import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bernoulli seeds tried per source; the one whose draw lands nearest to the target is used.
 SEEDS = 16
@@ -70,7 +72,7 @@ def mixed_counts(
     the target.  A null text has size 0, a null source is a source of its own,
     rows that repeat a key are drawn alike, and an empty table gives no rows.
     """
-    sized = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    sized = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     rated = sized.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     whole = F.floor("rate")
