@@ -22,10 +22,8 @@ _PUNCTUATION = b".,;:!?"
 class _Recent(dict):
     """A cache of the entries of late; it holds at most twice ``limit``."""
 
-    limit = 250_000
-
-    def __init__(self) -> None:
-        self.older: dict = {}
+    def __init__(self, limit: int) -> None:
+        self.limit, self.older = limit, {}
 
     def __missing__(self, key):
         found = self.older.get(key)
@@ -56,7 +54,7 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word, self.by_core = _Recent(), _Recent()
+        self.by_word, self.by_core = _Recent(60_000), _Recent(500_000)
 
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
@@ -118,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, key:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordTokenizer.of(tokenizer)
-        for batch in slices(batches, 256):
+        for batch in slices(batches, 1024):
             source, piece, start, ids = [], [], [], []
             for i, found in enumerate(encoder.encode(batch.column("text"))):
                 found += ending
