@@ -62,7 +62,7 @@ def build_filter(keys: DataFrame, bits: int, repeated: bool = False) -> np.ndarr
         keys.mapInArrow(touched, "segment long, once binary, again binary")
         .groupBy("segment")
         .applyInPandas(merged, "segment long, bitmap binary")
-        .toLocalIterator()
+        .collect()
     )
     bitmap = np.zeros(bits // 8, dtype=np.uint8)
     size = SEGMENT_BITS // 8

@@ -137,9 +137,21 @@ def _repeated_windows(contexts: DataFrame, length: int) -> DataFrame:
     return found.where("copies = 1").join(often, "hash").select("id", "first", F.col("first").alias("last"))
 
 
+def _likely_repeated(units: DataFrame) -> DataFrame:
+    """The units whose inner string may occur elsewhere; most others drop out before any shuffle."""
+    bitmap = build_filter(units.select("inner"), filter_bits(units.count()), repeated=True)
+    repeated = units.sparkSession.sparkContext.broadcast(bitmap)
+
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(repeated.value, batch.column("inner").to_numpy())))
+
+    return units.mapInArrow(checked, units.schema)
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``id, spans``: per text with repeats, the (first, last) starts of repeated windows in no order."""
-    units = stored(_units(docs, length), "anchors")
+    units = _likely_repeated(stored(_units(docs, length), "anchors"))
     groups = stored(
         units.groupBy("inner", "around").agg(F.count("*").alias("copies"), F.min(F.struct("id", "first", "last")).alias("one")), "anchor-groups"
     )
