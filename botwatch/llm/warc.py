@@ -32,25 +32,24 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def pieces(payload: memoryview, size: int = PIECE) -> Iterator[memoryview]:
-    """Cut a payload between characters, and never leave a record border inside a piece.
+    """Cut a payload between characters, and never leave a record border in the file inside it.
 
-    A text that itself holds an end of record followed by a version line is
-    cut between the two, so the reader can split files at that border.
+    A version line that follows an end of record, be it in the text or that of
+    the headers before the piece, is cut after its first letter, so the reader
+    can split files at such borders.
     """
-    at, border = 0, payload.tobytes().find(END + VERSION) if len(payload) else -1
+    at = 0
     while True:
         stop = min(at + size, len(payload))
         while at < stop < len(payload) and payload[stop] & 0xC0 == 0x80:
             stop -= 1
-        if at <= border < stop:
-            stop = min(stop, border + len(END))
+        border = (END + bytes(payload[at : stop + len(VERSION)])).find(END + VERSION)
+        if border >= 0:
+            stop = min(stop, at + border + 1)
         yield payload[at:stop]
         at = stop
         if at >= len(payload):
             return
-        if 0 <= border < at:
-            found = bytes(payload[at:]).find(END + VERSION)
-            border = at + found if found >= 0 else -1
 
 
 def _record(headers: dict[str, object], block: bytes) -> bytes:
