@@ -7,23 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.config import RuleProfile
+from botwatch.config import STRUCTURED, RuleProfile
 from botwatch.operators.rules import bot_rule
 from botwatch.operators.windows import flatten_window, window_features
 from botwatch.sources.tables import click_events, read_table
 
-# Settings are configuration, not data: refuse to load an unexpectedly large table.
-MAX_PROFILES = 1000
-
 
 def load_profiles(spark: SparkSession, root: str) -> list[RuleProfile]:
     """Rule profiles stored in the ``rule_profiles`` table."""
     table = read_table(spark, root, "rule_profiles")
-    rows = table.limit(MAX_PROFILES + 1).collect()
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"rule_profiles holds more than {MAX_PROFILES} rows")
     out = []
-    for r in rows:
+    for r in table.collect():
         out.append(
             RuleProfile(
                 name=r["profile"],
@@ -62,6 +56,7 @@ def detect_bots_by_profile(spark: SparkSession, root: str) -> DataFrame:
     Profiles that window the same clock the same way with the same labels
     share one aggregate over the log and differ only in the rule filter, so
     the log is aggregated once per distinct window setup, not per profile.
+    Without profiles there are no rows.
     """
     events = click_events(spark, root).select("ip", "unix_time", "type", "category_id", "arrival_ts")
     groups: dict[tuple, list[RuleProfile]] = {}
@@ -73,4 +68,6 @@ def detect_bots_by_profile(spark: SparkSession, root: str) -> DataFrame:
         # one row per profile whose rules the group breaks
         passing = F.filter(F.array(*[F.when(bot_rule(p), F.lit(p.name)) for p in profiles]), lambda x: x.isNotNull())
         parts.append(feats.select(F.explode(passing).alias("profile"), "window_start", "window_end", "ip", "cnt", "uniqCnt", "ratio"))
+    if not parts:
+        return detections_for(events, STRUCTURED).limit(0)
     return reduce(DataFrame.unionByName, parts)

@@ -52,15 +52,3 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-
-
-def start_console(df: DataFrame, checkpoint: str, mode: str = "complete", trigger: dict | None = None, rows: int = 20) -> StreamingQuery:
-    """Spark's console sink with values shown in full (no truncation)."""
-    w = (
-        df.writeStream.format("console")
-        .outputMode(mode)
-        .option("truncate", False)
-        .option("numRows", rows)
-        .option("checkpointLocation", checkpoint)
-    )
-    return w.trigger(**(trigger or {"availableNow": True})).start()

@@ -134,23 +134,21 @@ def consume_records(records: DataFrame, out_dir: str, checkpoint: str) -> Stream
 
 
 class ConsolePreview:
-    """Prints each micro-batch's detections, sorted, without truncating values.
+    """Prints every row of each micro-batch's detections, sorted, without truncating values.
 
-    Only the first ``rows`` rows of the sorted batch reach the console.
+    Rows come to the driver one partition at a time.
     """
 
-    def __init__(self, rows: int = 20):
-        self.rows = rows
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        print(f"-- batch {batch_id}")
+        print(f"-- batch {batch_id}: {' | '.join(batch.columns)}")
         order = [F.col("cnt").desc(), F.col("end").desc(), F.col("ip").asc_nulls_last()]
-        batch.orderBy(*order).show(self.rows, truncate=False)
+        for row in batch.orderBy(*order).toLocalIterator():
+            print(" | ".join(str(value) for value in row))
 
 
-def preview_to_console(events: DataFrame, checkpoint: str, profile: RuleProfile = STRUCTURED, run_once: bool = False, rows: int = 20):
+def preview_to_console(events: DataFrame, checkpoint: str, profile: RuleProfile = STRUCTURED, run_once: bool = False):
     """Detector into :class:`ConsolePreview`, complete mode."""
-    return SD.start(SD.detections_stream(events, profile), ConsolePreview(rows), checkpoint, "complete", SD.trigger_of(profile, run_once), "console_preview")
+    return SD.start(SD.detections_stream(events, profile), ConsolePreview(), checkpoint, "complete", SD.trigger_of(profile, run_once), "console_preview")
 
 
 def read_results(spark: SparkSession, paths: JobPaths, mode: str = "complete") -> DataFrame | None:

@@ -29,15 +29,17 @@ def test_deliver_once_skips_replays(spark):
     assert sorted(r.x for r in folders.read_all(spark).collect()) == [1, 5]
 
 
-def test_console_sink_runs(spark):
+def test_console_preview_prints_detections(spark, capfd):
     from botwatch.config import STRUCTURED
     from botwatch.sources.landing import land_events, read_landed_events
-    from botwatch.streaming.detector import detections_stream, run_to_end, start_console
+    from botwatch.streaming.detector import run_to_end
+    from botwatch.streaming.jobs import preview_to_console
 
     work = tempfile.mkdtemp(prefix="run-")
     rows = [("10.0.0.1", 1000020 + i, "click", i % 20) for i in range(70)]
     df = spark.createDataFrame(rows, "ip string, unix_time long, type string, category_id int")
     land_events(df, f"{work}/landing")
-    q = start_console(detections_stream(read_landed_events(spark, f"{work}/landing"), STRUCTURED), f"{work}/ck")
+    q = preview_to_console(read_landed_events(spark, f"{work}/landing"), f"{work}/ck", STRUCTURED, run_once=True)
     run_to_end(q)
     assert q.lastProgress is not None
+    assert "10.0.0.1" in capfd.readouterr().out
