@@ -17,7 +17,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     before, and the planner knows the table's true size.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.option("compression", "lz4_raw").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
