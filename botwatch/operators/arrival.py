@@ -7,7 +7,7 @@ whatever its ``unix_time``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.config import DSTREAM, RuleProfile
@@ -43,10 +43,10 @@ def ranked_arrival_bots(features: DataFrame, profile: RuleProfile = DSTREAM) ->
 def snapshot_from_features(features: DataFrame, profile: RuleProfile = DSTREAM) -> DataFrame:
     """Per-window batch analysis of arrival features: window volume, rules, rank by cnt.
 
-    The window total is a sum over the window's groups, taken before the
-    rules; the shuffle by window serves both the total and the rank.
+    The window total is taken before the rules as a grouped sum, which
+    combines before its shuffle; only flagged groups are then joined and ranked.
     """
-    per_window = Window.partitionBy("window_start")
-    flat = flat_arrival(features).withColumn("total_events", F.sum("cnt").over(per_window))
-    ranked = rank_within(flat.where(bot_rule(profile)), ["window_start"], _by_count())
+    totals = features.groupBy("window").agg(F.sum("cnt").alias("total_events"))
+    flagged = flat_arrival(features.where(bot_rule(profile)).join(totals, "window"))
+    ranked = rank_within(flagged, ["window_start"], _by_count())
     return ranked.select(*ARRIVAL_COLUMNS, "total_events", utc_text("window_end").alias("batch_time"), "rank")

@@ -177,6 +177,7 @@ class ArrivalWindowSinks:
         self.blocklist = BlocklistSink(paths.blocklist, profile.ttl_s or 90, **kwargs)
 
     def __call__(self, features: DataFrame, batch_id: int) -> None:
+        features.persist()  # read for the totals and for the rules
         ranked = snapshot_from_features(features, self.profile).persist()
         try:
             self.result(ranked, batch_id)
@@ -189,6 +190,7 @@ class ArrivalWindowSinks:
             self.blocklist(alerts, batch_id)
         finally:
             ranked.unpersist()
+            features.unpersist()
 
 
 def arrival_job(
