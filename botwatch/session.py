@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,17 +10,14 @@ from pyspark.sql import SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set (it has to be storage every executor
-    sees).  Only a ``local`` master falls back to a fresh folder of its
-    own, made once per session.
+    Where it is unset, a folder below ``spark.sql.warehouse.dir`` serves,
+    which every executor sees as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running botwatch jobs")
-    root = tempfile.mkdtemp(prefix="botwatch-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/botwatch-work"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 

@@ -17,10 +17,9 @@ from pyspark.sql import types as T
 from botwatch.functions.text import trim_ws
 
 _FIELDS = ["ip", "unix_time", "type", "category_id"]
-_CORRUPT = "_corrupt_record"
-# Every field is read as text so quoted digits survive; a corrupt-record
-# column tells a malformed line apart from an object with no known keys.
-_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in _FIELDS] + [T.StructField(_CORRUPT, T.StringType())])
+# Every field is read as text so quoted digits survive.
+_TEXT_SCHEMA = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in _FIELDS]))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DIGITS = r"^-?[0-9]+$"
 BOM = "\ufeff"
 
@@ -55,12 +54,22 @@ def parse_event_text(text: Column | str) -> Column:
     once however many fields are read.
     """
     s = unframe(text)
-    j = F.from_json(s, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    return F.when(F.coalesce(_is_object(s, j), F.lit(False)), _typed(j))
+    j = _objects(s)
+    return F.when(F.coalesce(_is_object(s, j), F.lit(False)), _typed(F.get(j, F.lit(0))))
+
+
+def _objects(s: Column) -> Column:
+    """The text's JSON objects and an empty one after them.
+
+    Spark ignores what follows the first complete value.  Inside an array
+    all of the text must be JSON, and the closing object is only reached
+    when the text does not end the array itself.
+    """
+    return F.from_json(F.concat(F.lit("["), s, F.lit(",{}]")), _TEXT_SCHEMA, _STRICT)
 
 
 def _is_object(s: Column, j: Column) -> Column:
-    return s.startswith("{") & s.endswith("}") & j.isNotNull() & j[_CORRUPT].isNull()
+    return s.startswith("{") & s.endswith("}") & (F.size(j) == 2)
 
 
 def _typed(j: Column) -> Column:
@@ -80,9 +89,9 @@ def with_events(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     for every field read from a conditional struct).
     """
     staged = df.select(*keep, unframe(text).alias("_s"))
-    staged = staged.select(*keep, "_s", F.from_json("_s", _TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("_j"))
+    staged = staged.select(*keep, "_s", _objects(F.col("_s")).alias("_j"))
     ok = F.coalesce(_is_object(F.col("_s"), F.col("_j")), F.lit(False))
-    typed = staged.select(*keep, ok.alias("parsed"), _typed(F.col("_j")).alias("_e"))
+    typed = staged.select(*keep, ok.alias("parsed"), _typed(F.get("_j", F.lit(0))).alias("_e"))
     return typed.select(
         *keep,
         "parsed",
@@ -110,7 +119,7 @@ def rows_where(df: DataFrame, cond: Column) -> DataFrame:
     A filter on a parsed column would be pushed below the projections that
     compute it (repeating the JSON parse inside the predicate) and below a
     repartition into the scan.  A generator output is never pushed down, so
-    each line is parsed once, after the work is spread.
+    each line is parsed once.
     """
     keep = F.explode(F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(0))))
     return df.select("*", keep.alias("_keep")).drop("_keep")

@@ -5,28 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch read over at least as many partitions as the cluster has cores.
-
-    A large table scans into many splits and is returned unchanged.  A small
-    file with a single row group scans into one task; a round-robin
-    repartition then lets the per-row work (parsing, window expansion,
-    partial aggregation) use every core.  Filters and column pruning still
-    reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read ``<root>/<name>.parquet`` for batch queries.
 
     Catalyst prunes the columns a query does not use and pushes its
     filters into the Parquet scan, so callers just select what they need.
+    ``partitions`` deals the rows out anew, for a small file that scans into
+    one task but feeds costly per-row work.
     """
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+    table = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return table if partitions is None else table.repartition(partitions)
 
 
 def click_events(spark: SparkSession, root: str) -> DataFrame:

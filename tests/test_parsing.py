@@ -9,7 +9,7 @@ import pytest
 from botwatch.plans import parsing as PA
 from botwatch.plans import events as EV
 from botwatch.sources.csv_events import parse_csv_lines
-from botwatch.sources.json_lines import parse_lines
+from botwatch.sources.json_lines import parse_lines, quarantine
 from botwatch.sources.kafka import decode_records
 
 WS = " \t\n\x0b\f\r"
@@ -154,3 +154,9 @@ def test_framed_json_line_equals_its_csv_form(spark):
     )
     j, c = df.select(parse_event_text("j").alias("j"), parse_csv_text("c").alias("c")).collect()[0]
     assert (j.ip, j.unix_time, j.type, j.category_id) == (c.ip, c.unix_time, c.type, c.category_id) == ("172.10.1.138", 1543579862, "click", 1006)
+
+
+def test_only_one_json_object_is_an_event(spark):
+    texts = ['{"ip":"a"}', '{"ip":"a"} junk {x}', '{"ip":"a"} {"ip":"b"}', '{"ip":"a"},{"ip":"b"}', "{'ip':'a'}", '{"ip":"a"}], junk {x}', '{"unix_time":NaN}']
+    lines = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert [r.value for r in quarantine(lines).collect()] == texts[1:]
