@@ -22,7 +22,9 @@ from botwatch.config import STRUCTURED, RuleProfile
 from botwatch.functions.timecols import valid_epoch
 from botwatch.operators.detect import DETECTION_COLUMNS
 from botwatch.operators.rules import bot_rule
-from botwatch.operators.windows import feature_aggs, flatten_window, grouped_features, windowed, with_epoch_bounds, with_ratio
+from botwatch.operators.windows import feature_aggs, flatten_window, windowed, with_epoch_bounds, with_ratio
+
+COUNTS = ["cnt", "clicks", "views"]
 
 
 def with_batch(events: DataFrame, trigger_s: int = 60, arrival_col: str = "arrival_ts") -> DataFrame:
@@ -42,23 +44,19 @@ def batch_watermarks(batched: DataFrame, delay_s: int, maxima: DataFrame | None
     return per.select("batch", (F.max("_bmax").over(earlier) - F.lit(delay_s)).alias("wm"))
 
 
-def _counted(events: DataFrame, profile: RuleProfile, arrival_col: str) -> tuple[DataFrame, DataFrame]:
-    batched = with_batch(events, profile.trigger_s or 60, arrival_col)
-    maxima = batch_maxima(batched)
-    wms = batch_watermarks(batched, profile.watermark_s or 0, maxima)
-    rows = windowed(batched, profile).join(wms, "batch", "left")
-    end_s = F.unix_seconds(F.col("window.end"))
-    return rows.withColumn("counts", F.col("wm").isNull() | (end_s > F.col("wm"))), maxima
-
-
-def counted_rows(events: DataFrame, profile: RuleProfile = STRUCTURED, arrival_col: str = "arrival_ts") -> DataFrame:
-    """Windowed event rows with ``batch``, ``wm`` and ``counts`` (the window ends after the watermark).
+def _batch_features(events: DataFrame, profile: RuleProfile) -> tuple[DataFrame, DataFrame]:
+    """Per (window, ip, batch, category): cnt, clicks, views and ``counts``; and the per-batch maxima.
 
-    The per-batch watermark table is one row per trigger interval; the
-    join with it is left to the planner, which broadcasts it when its
-    measured size allows.
+    Whether a row counts depends on its window and batch only, so rows are
+    aggregated before they meet the watermarks, one row per trigger interval.
     """
-    return _counted(events, profile, arrival_col)[0]
+    batched = with_batch(events, profile.trigger_s or 60)
+    maxima = batch_maxima(batched)
+    aggs = feature_aggs(profile)
+    base = windowed(batched, profile).groupBy("window", "ip", "batch", "category_id").agg(*[aggs[c].alias(c) for c in COUNTS])
+    watermarks = batch_watermarks(batched, profile.watermark_s or 0, maxima)
+    late = F.unix_seconds(F.col("window.end")) <= F.col("wm")
+    return base.join(watermarks, "batch", "left").withColumn("counts", ~F.coalesce(late, F.lit(False))), maxima
 
 
 def final_watermark(events: DataFrame, delay_s: int) -> Column:
@@ -68,8 +66,8 @@ def final_watermark(events: DataFrame, delay_s: int) -> Column:
 
 def dropped_rows(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
     """Per (window, ip) with late rows: start, end, ip, dropped."""
-    rows = counted_rows(events, profile).where(~F.col("counts"))
-    g = rows.groupBy("window", "ip").agg(F.count(F.lit(1)).alias("dropped"))
+    late = _batch_features(events, profile)[0].where(~F.col("counts"))
+    g = late.groupBy("window", "ip").agg(F.sum("cnt").alias("dropped"))
     return flatten_window(g).select("start", "end", "ip", "dropped")
 
 
@@ -79,52 +77,40 @@ def append_output(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataF
     The final watermark comes from the per-batch maxima the watermarks are
     built from, not from another pass over the events.
     """
-    rows, maxima = _counted(events, profile, "arrival_ts")
-    g = grouped_features(rows.where("counts"), ["window", "ip"], profile)
+    base, maxima = _batch_features(events, profile)
+    sums = [F.sum(c).alias(c) for c in COUNTS]
+    per_category = base.where("counts").groupBy("window", "ip", "category_id").agg(*sums)
+    g = with_ratio(per_category.groupBy("window", "ip").agg(*sums, F.count("category_id").cast("int").alias("uniqCnt")))
     final = maxima.agg(F.max("_bmax") - F.lit(profile.watermark_s or 0)).scalar()
     closed = F.unix_seconds(F.col("window.end")) <= final
     flagged = g.where(closed & bot_rule(profile))
     return with_epoch_bounds(flatten_window(flagged)).select(*DETECTION_COLUMNS)
 
 
-def update_output(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
-    """Table an update-mode stream leaves behind: per group, its row of the last batch
-    in which it gained counted rows and passed the rules.
-
-    Counted rows are aggregated once per (window, ip, batch, category).
-    From that one aggregate come the per-batch counts, accumulated over
-    batches, and the distinct categories, accumulated by counting each
-    category in the batch where the group first saw it.  The two meet in
-    a union and one more aggregate, so a null address needs no null-safe
-    join.
+def batch_alerts(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
+    """What an update-mode stream writes after each micro-batch: ``window, ip, batch`` and the features.
+
+    A group is written when it gained counted rows in the batch and passes
+    the rules on all it has counted so far.  A category adds to the distinct
+    count in the batch where the group first saw it.
     """
-    rows = counted_rows(events, profile).where("counts")
-    aggs = feature_aggs(profile)
-    base = rows.groupBy("window", "ip", "batch", "category_id").agg(
-        aggs["cnt"].alias("cnt"), aggs["clicks"].alias("clicks"), aggs["views"].alias("views")
-    )
-    zero = F.lit(0).cast("long")
-    per_batch = base.groupBy("window", "ip", "batch").agg(
-        F.sum("cnt").alias("cnt"), F.sum("clicks").alias("clicks"), F.sum("views").alias("views"), zero.alias("new_cats")
-    )
-    firsts = base.where(F.col("category_id").isNotNull()).groupBy("window", "ip", "category_id").agg(F.min("batch").alias("batch"))
-    new_cats = firsts.groupBy("window", "ip", "batch").agg(
-        zero.alias("cnt"), zero.alias("clicks"), zero.alias("views"), F.count(F.lit(1)).alias("new_cats")
-    )
-    steps = per_batch.unionByName(new_cats).groupBy("window", "ip", "batch").agg(
-        *[F.sum(c).alias(c) for c in ("cnt", "clicks", "views", "new_cats")]
+    base = _batch_features(events, profile)[0].where("counts")
+    seen = F.row_number().over(Window.partitionBy("window", "ip", "category_id").orderBy("batch"))
+    fresh = F.col("category_id").isNotNull() & (F.col("seen") == 1)
+    steps = base.withColumn("seen", seen).groupBy("window", "ip", "batch").agg(
+        *[F.sum(c).alias(c) for c in COUNTS], F.count_if(fresh).alias("uniqCnt")
     )
     so_far = Window.partitionBy("window", "ip").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    cum = steps.select(
-        "window", "ip", "batch",
-        F.sum("cnt").over(so_far).alias("cnt"),
-        F.sum("clicks").over(so_far).alias("clicks"),
-        F.sum("views").over(so_far).alias("views"),
-        F.sum("new_cats").over(so_far).cast("int").alias("uniqCnt"),
+    total = steps.select(
+        "window", "ip", "batch", *[F.sum(c).over(so_far).alias(c) for c in COUNTS], F.sum("uniqCnt").over(so_far).cast("int").alias("uniqCnt")
     )
-    written = with_ratio(cum).where(bot_rule(profile))
+    return with_ratio(total).where(bot_rule(profile))
+
+
+def update_output(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
+    """Table an update-mode stream leaves behind: each group as it was last written."""
     last = Window.partitionBy("window", "ip").orderBy(F.col("batch").desc())
-    latest = written.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1)
+    latest = batch_alerts(events, profile).withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1)
     return with_epoch_bounds(flatten_window(latest)).select(*DETECTION_COLUMNS)
 
 
