@@ -13,7 +13,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ["event_windows", "arrival_windows", "kafka_windows", "events", "parsing", "profiles", "blocklist", "replay"]
+PLAN_MODULES = ["event_windows", "arrival_windows", "kafka_windows", "events", "parsing", "profiles", "blocklist", "replay", "traffic"]
 
 
 def find_query(name: str):
