@@ -52,8 +52,8 @@ class RuleProfile:
             raise ValueError(f"time_basis must be 'event' or 'arrival', not {self.time_basis!r}")
         if not self.click_label or not self.view_label:
             raise ValueError("ratio labels must be non-empty")
-        if self.slide_s <= 0 or self.window_s <= 0 or self.slide_s > self.window_s:
-            raise ValueError("need 0 < slide_s <= window_s")
+        if self.slide_s <= 0 or self.window_s <= 0:
+            raise ValueError("slide_s and window_s must be positive")
 
     def with_(self, **changes) -> "RuleProfile":
         """A copy with some settings changed."""

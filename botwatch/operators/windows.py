@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from botwatch.config import RuleProfile
 from botwatch.functions.ratio import is_label, safe_ratio
-from botwatch.functions.timecols import epoch_to_timestamp, valid_epoch
+from botwatch.functions.timecols import epoch_to_timestamp, plus_seconds, valid_epoch
 
 
 def add_event_time(df: DataFrame, seconds_col: str = "unix_time", out: str = "tstamp") -> DataFrame:
@@ -23,7 +23,14 @@ def add_event_time(df: DataFrame, seconds_col: str = "unix_time", out: str = "ts
 
 
 def add_window(df: DataFrame, time_col: str, window_s: int, slide_s: int, name: str = "window") -> DataFrame:
-    """One row per (row, window holding its time); rows with a null time join none."""
+    """One row per (row, window holding its time); rows with a null time join none.
+
+    With a slide longer than the window, rows between two windows join none either.
+    """
+    if slide_s > window_s:
+        start = F.window(time_col, f"{slide_s} seconds")["start"]
+        end = plus_seconds(start, window_s)
+        return df.withColumn(name, F.struct(start.alias("start"), end.alias("end"))).where(F.col(time_col) < F.col(f"{name}.end"))
     return df.withColumn(name, F.window(time_col, f"{window_s} seconds", f"{slide_s} seconds"))
 
 

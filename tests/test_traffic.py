@@ -7,6 +7,7 @@ import pytest
 
 from botwatch.operators import traffic as T
 from botwatch.operators.watermark import batch_alerts
+from botwatch.operators.windows import add_window
 from botwatch.plans import event_windows, replay, traffic
 from botwatch.plans.traffic import _events
 
@@ -105,3 +106,9 @@ def test_gateways_are_steady_and_view_heavy(spark):
     found = T.gateways(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [tuple(r) for r in found] == [("gateway", 24, 8, 2 / 6)]  # hours 1 to 3 are whole
     assert T.gateways(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_slide_longer_than_the_window_leaves_gaps(spark):
+    times = spark.createDataFrame([(ZERO + timedelta(seconds=s),) for s in (0, 59, 60, 119, 120)] + [(None,)], "at timestamp")
+    found = [(micros(r.at) // 10**6, micros(r.window.start) // 10**6, micros(r.window.end) // 10**6) for r in add_window(times, "at", 60, 120).collect()]
+    assert sorted(found) == [(0, 0, 60), (59, 0, 60), (120, 120, 180)]
