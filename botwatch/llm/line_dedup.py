@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from botwatch.llm.graph import components
 from botwatch.llm.tables import stored
 
-#: Characters of a shingle; one begins at every word.
-WIDTH = 12
+#: Characters of a shingle; one begins at every character.
+WIDTH = 5
 #: Eight bands of three minima: two lines with a similarity of 0.8 share one in 99.7 of 100 cases, with 0.9 nearly always.
 BANDS, ROWS = 8, 3
 
 
 def shingles(line: Column) -> Column:
-    """The characters from each word's start on, as many as a shingle has; a shorter line is one shingle."""
-    found = F.regexp_extract_all(line, F.lit(rf"(?<![^\x20\x09-\x0D])(?=([^\x20\x09-\x0D].{{{WIDTH - 1}}}))"), F.lit(1))
-    return F.when(F.length(line) < 2 * WIDTH, F.array(line)).otherwise(F.array_append(found, F.right(line, F.lit(WIDTH))))
+    """Hashes of the different runs of ``WIDTH`` characters of a line; a shorter line is one run."""
+    runs = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{WIDTH}}}))"), F.lit(1))
+    return F.array_distinct(F.transform(F.when(F.length(line) < WIDTH, F.array(line)).otherwise(runs), lambda run: F.xxhash64(run)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def _buckets(lines: DataFrame) -> DataFrame:
     """
     masks = random.Random(5)
     least = [F.min(F.col("hash").bitwiseXOR(F.lit(masks.getrandbits(63)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    signed = lines.select("code", F.explode(shingles(F.col("line"))).alias("shingle")).select("code", F.xxhash64("shingle").alias("hash"))
+    signed = lines.select("code", F.explode(shingles(F.col("line"))).alias("hash"))
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
     return signed.groupBy("code").agg(*least).select("code", F.explode(F.array(*bands)).alias("bucket"))
 
@@ -58,7 +58,7 @@ def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
     wanted = waiting.select("code").distinct()
     sets = stored(
         lines.select("code", "line").join(wanted, "code", "left_semi").dropDuplicates(["code"])
-        .select("code", F.array_distinct(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")),
+        .select("code", shingles(F.col("line")).alias("set")),
         "line-shingles",
     )
     links, hubs = None, 1
