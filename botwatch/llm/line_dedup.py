@@ -12,8 +12,25 @@ from botwatch.llm.tables import stored
 
 #: Characters of a shingle; one begins at every character.
 WIDTH = 5
-#: Eight bands of three minima: two lines with a similarity of 0.8 share one in 99.7 of 100 cases, with 0.9 nearly always.
-BANDS, ROWS = 8, 3
+#: Eleven bands of four minima: two lines with a similarity of 0.8 share one in 99.7 of 100 cases, with 0.9 nearly always.
+BANDS, ROWS = 11, 4
+#: Shingles hashed per row, so that a row's least value is taken before it meets the line's.
+_STEP = 4
+_LOW = 0xFFFFFFFF
+
+
+def _characters(line: Column) -> Column:
+    """Four bytes for every character, so that a shingle is found by its place."""
+    return F.encode(line, "UTF-32")
+
+
+def _last(characters: Column) -> Column:
+    """Where the last shingle begins; a shorter line is one shingle."""
+    return F.greatest((F.length(characters) / 4).cast("int") - WIDTH, F.lit(0))
+
+
+def _shingle(characters: Column, at: Column) -> Column:
+    return F.xxhash64(F.substring(characters, 4 * at + 1, F.lit(4 * WIDTH)))
 
 
 def shingles(line: Column) -> Column:
@@ -32,16 +49,23 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
-    """``bucket, code`` for every different line and band.
+    """``code, bucket`` for every different line and band.
 
-    The distance of two hashes in exclusive-or takes a different shingle for
-    every mask, so one hash per shingle serves all minima.
+    Every minimum has a hash function of its own: the shingle's hash times a
+    random odd number, modulo 2**32.
     """
-    masks = random.Random(5)
-    least = [F.min(F.col("hash").bitwiseXOR(F.lit(masks.getrandbits(63)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    signed = lines.select("code", F.explode(shingles(F.col("line"))).alias("hash"))
+    factors = random.Random(5)
+    different = lines.select("code", "line").dropDuplicates(["code"]).select("code", _characters(F.col("line")).alias("characters"))
+    placed = different.withColumn("last", _last(F.col("characters"))).select("*", F.explode(F.sequence(F.lit(0), "last", F.lit(_STEP))).alias("at"))
+    hashed = placed.select(
+        "code", *(_shingle(F.col("characters"), F.least(F.col("at") + k, "last")).bitwiseAND(F.lit(_LOW)).alias(f"h{k}") for k in range(_STEP))
+    )
+    least = []
+    for i in range(BANDS * ROWS):
+        factor = F.lit(factors.getrandbits(31) | 1)
+        least.append(F.min(F.least(*((F.col(f"h{k}") * factor).bitwiseAND(F.lit(_LOW)) for k in range(_STEP)))).alias(f"m{i}"))
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
-    return signed.groupBy("code").agg(*least).select("code", F.explode(F.array(*bands)).alias("bucket"))
+    return hashed.groupBy("code").agg(*least).select("code", F.explode(F.array(*bands)).alias("bucket"))
 
 
 def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
