@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,8 @@ from botwatch.llm.tables import stored
 WIDTH = 5
 #: Eleven bands of four minima: two lines with a similarity of 0.8 share one in 99.7 of 100 cases, with 0.9 nearly always.
 BANDS, ROWS = 11, 4
+#: Minima of which a sketch keeps two bits each.
+SKETCHED = 32
 #: Shingles hashed per row, so that a row's least value is taken before it meets the line's.
 _STEP = 4
 _LOW = 0xFFFFFFFF
@@ -49,7 +52,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _buckets(lines: DataFrame) -> DataFrame:
-    """``code, bucket`` for every different line and band.
+    """``code, sketch, bucket`` for every different line and band.
 
     Every minimum has a hash function of its own: the shingle's hash times a
     random odd number, modulo 2**32.
@@ -64,47 +67,66 @@ def _buckets(lines: DataFrame) -> DataFrame:
     for i in range(BANDS * ROWS):
         factor = F.lit(factors.getrandbits(31) | 1)
         least.append(F.min(F.least(*((F.col(f"h{k}") * factor).bitwiseAND(F.lit(_LOW)) for k in range(_STEP)))).alias(f"m{i}"))
+    sketch = F.lit(0).cast("long")
+    for i in range(SKETCHED):
+        sketch = sketch.bitwiseOR(F.shiftleft(F.shiftright(f"m{i}", 4).bitwiseAND(F.lit(3)), 2 * i))
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
-    return hashed.groupBy("code").agg(*least).select("code", F.explode(F.array(*bands)).alias("bucket"))
+    return hashed.groupBy("code").agg(*least).select("code", sketch.alias("sketch"), F.explode(F.array(*bands)).alias("bucket"))
 
 
-def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
-    """``code, other``: links between different lines whose shingle sets share ``percent`` of their union.
+def _promising(one: Column, two: Column, percent: int) -> Column:
+    """Whether two sketches agree as often as similar lines' do, less five standard deviations."""
+    agree = percent / 100 + (1 - percent / 100) / 4
+    least = math.floor(SKETCHED * agree - 5 * math.sqrt(SKETCHED * agree * (1 - agree)))
+    unlike = one.bitwiseXOR(two)
+    unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1)).bitwiseAND(F.lit(0x5555555555555555))
+    return F.bit_count(unlike) <= SKETCHED - least
+
+
+def _alike(lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``code, other`` whose shingle sets share ``percent`` of their union."""
+    pairs = stored(pairs.distinct(), "line-pairs")
+    wanted = pairs.select("code").union(pairs.select("other")).distinct()
+    texts = lines.select("code", "line").join(wanted, "code", "left_semi").dropDuplicates(["code"])
+    texts = stored(texts.withColumn("size", F.size(shingles(F.col("line")))), "line-texts")
+    others = texts.select(F.col("code").alias("other"), F.col("line").alias("line2"), F.col("size").alias("size2"))
+    both = F.size(F.array_intersect(shingles(F.col("line")), shingles(F.col("line2"))))
+    alike = (100 + percent) * both >= percent * (F.col("size") + F.col("size2"))
+    return stored(pairs.join(texts, "code").join(others, "other").where(alike).select("code", "other"), "line-links")
+
 
-    In every bucket the least line is compared with all others, and those like
-    it leave.  The rest are compared with the four least among them, then with
-    the next sixteen, and so on until no bucket has two lines left.  Groups of
-    similar lines so cost one comparison per line, however large they are.
+def linked_members(lines: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
+    """``code, other``: links that join all similar lines which share a bucket.
+
+    First every line is compared with the least of its bucket.  Then lines of
+    a bucket that are not in one group by now are compared with each other.
+    A large group of similar lines so costs one comparison per line, and no
+    line leaves its bucket before it has met all others that it may join.
     """
-    buckets = stored(_buckets(lines), "line-buckets")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    waiting = stored(buckets.join(shared, "bucket"), "line-members")
-    wanted = waiting.select("code").distinct()
-    sets = stored(
-        lines.select("code", "line").join(wanted, "code", "left_semi").dropDuplicates(["code"])
-        .select("code", shingles(F.col("line")).alias("set")),
-        "line-shingles",
+    bucket = Window.partitionBy("bucket")
+    members = stored(
+        buckets.withColumn("hub", F.min(F.struct("code", "sketch")).over(bucket))
+        .withColumn("last", F.max("code").over(bucket))
+        .where("hub.code < last")
+        .select("bucket", "code", "sketch", "hub"),
+        "line-members",
     )
-    links, hubs = None, 1
-    while True:
-        order = Window.partitionBy("bucket").orderBy("code")
-        first = waiting.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs).select("bucket", F.col("code").alias("other"))
-        pairs = waiting.join(first, "bucket").where("code > other")
-        both = F.size(F.array_intersect("set", "set2"))
-        checked = (
-            pairs.select("code", "other").distinct()
-            .join(sets, "code")
-            .join(sets.select(F.col("code").alias("other"), F.col("set").alias("set2")), "other")
-            .where(100 * both >= percent * (F.size("set") + F.size("set2") - both))
-        )
-        found = stored(checked.select("code", "other"), "line-links")
-        links = found if links is None else links.union(found)
-        settled = pairs.join(found, ["code", "other"]).select("bucket", "code").union(first.select("bucket", F.col("other").alias("code")))
-        left = stored(waiting.join(settled, ["bucket", "code"], "left_anti"), "line-members")
-        waiting = left.join(left.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket", "left_semi")
-        if waiting.isEmpty():
-            return links
-        hubs *= 4
+    near = members.where("code > hub.code").where(_promising(F.col("sketch"), F.col("hub.sketch"), percent))
+    first = _alike(lines, near.select("code", F.col("hub.code").alias("other")), percent)
+    groups = components(first, "code", "other").withColumnRenamed("node", "code")
+    grouped = members.select("bucket", "code", "sketch").join(groups, "code", "left").withColumn("component", F.coalesce("component", "code"))
+    sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("bucket").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    left = stored(grouped.join(mixed.select("bucket", "main"), "bucket"), "line-members")
+    a, b = left.where("component != main").alias("a"), left.alias("b")
+    apart = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
+    rest = a.join(b, apart & _promising(F.col("a.sketch"), F.col("b.sketch"), percent))
+    return first.union(_alike(lines, rest.select(F.greatest("a.code", "b.code").alias("code"), F.least("a.code", "b.code").alias("other")), percent))
+
+
+def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
+    """``code, other``: links between different lines whose shingle sets share ``percent`` of their union."""
+    return linked_members(lines, _buckets(lines), percent)
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
