@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.llm import exact_dedup, language_model, line_dedup, mixing, near_dedup, packing, quality, repeats, toxicity, warc
+from botwatch.llm import exact_dedup, language_model, line_dedup, mixing, near_dedup, packing, quality, repeats, toxicity, warc, whitening, window_packing
 from botwatch.session import fresh_dir
 
 
@@ -78,6 +78,18 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def packed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's tokens lie in training windows of 1024 tokens."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    placed, _ = window_packing.pack(_table(spark, root, "documents"), ranks, {"<|endoftext|>": 50256})
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 leading whitened coordinates of every embedding."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as WARC records and list what the archive holds."""
     path = fresh_dir(spark, "archive")
