@@ -44,8 +44,9 @@ def blocklist_upsert(spark: SparkSession, root: str, clock=None, out_dir: str |
     stored = B.live_entries(e, t)
     det = detect_bots(click_events(spark, root).select("ip", "unix_time", "type", "category_id"), STRUCTURED)
     merged = B.merge_detections(stored, det, t, STRUCTURED.ttl_s or 90)
-    folders = BatchFolders(out_dir or fresh_dir(spark, "blocklist"), prefix="snapshot")
-    snapshot_id = (folders.committed(spark) or [-1])[-1] + 1
+    folders = BatchFolders(out_dir or fresh_dir(spark, "blocklist"), snapshots=True)
+    newest = folders.tables.newest(spark)
+    snapshot_id = 0 if newest is None else newest + 1
     folders.write_once(merged, snapshot_id)
     return folders.read(spark, snapshot_id)
 

@@ -51,7 +51,7 @@ class CompleteTable:
     """
 
     def __init__(self, root: str, name: str, session=None):
-        self.folders = BatchFolders(root)
+        self.folders = BatchFolders(root, snapshots=True)
         self.name = name
         # foreachBatch hands over a clone of the session; the view belongs in the caller's
         self.session = session
@@ -72,23 +72,25 @@ class UpsertTable:
     """Update-mode sink: rows replace earlier rows with the same key.
 
     Each micro-batch's changed rows are stored once under the batch id;
-    reading keeps, per key, the row of the newest batch.
+    reading keeps, per key, the row of the newest batch, and so does the merging
+    of stored batches.
     """
 
     def __init__(self, root: str, keys: list[str]):
-        self.folders = BatchFolders(root)
+        self.folders = BatchFolders(root, merged=self._newest)
         self.keys = keys
 
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("_batch").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest")).drop("_newest")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.folders.write_once(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
 
     def current(self, spark) -> DataFrame | None:
         """Per key, the row of the newest batch that wrote it."""
         df = self.folders.read_all(spark)
-        if df is None:
-            return None
-        newest = F.max("_batch").over(Window.partitionBy(*self.keys))
-        return df.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest")).drop("_batch", "_newest")
+        return None if df is None else self._newest(df).drop("_batch")
 
 
 class BlocklistSink:
@@ -101,7 +103,7 @@ class BlocklistSink:
     """
 
     def __init__(self, root: str, ttl_s: int = 90, clock: Callable[[int], datetime] = wall_clock):
-        self.folders = BatchFolders(root, prefix="snapshot")
+        self.folders = BatchFolders(root, snapshots=True)
         self.ttl_s = ttl_s
         self.clock = clock
 
@@ -175,7 +177,7 @@ class AlertFeedSink:
     def __init__(self, root: str, ttl_s: int = 90, blocklist: bool = True):
         self.rows = BatchFolders(f"{root}/rows")
         self.keys = BatchFolders(f"{root}/delivered")
-        self.snapshots = BatchFolders(f"{root}/blocklist", prefix="snapshot")
+        self.snapshots = BatchFolders(f"{root}/blocklist", snapshots=True)
         self.ttl_s = ttl_s
         self.blocklist = blocklist
 
