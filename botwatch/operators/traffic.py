@@ -17,7 +17,6 @@ from botwatch.functions.ratio import is_label, safe_ratio
 from botwatch.functions.text import trim_ws
 from botwatch.functions.timecols import valid_epoch
 from botwatch.operators.blocklist import entry_timeline
-from botwatch.operators.watermark import batch_alerts
 
 HOUR_S = 3600
 
@@ -26,15 +25,15 @@ def _step(micros: Column, step_s: int) -> Column:
     return F.floor(micros / F.lit(step_s * 1_000_000)).cast("long")
 
 
-def minute_blocks(events: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
-    """Every blocklist entry made when the stream's alerts are applied after each micro-batch.
+def minute_blocks(alerts: DataFrame, profile: RuleProfile = STRUCTURED) -> DataFrame:
+    """Every blocklist entry made when the alerts of the minute-by-minute detector are applied after each minute.
 
-    The clock of a batch is the end of its trigger interval.  Alerts without
-    an address are skipped.  Columns as in :func:`entry_timeline`.
+    The clock is the end of the minute.  Alerts without an address are skipped.
+    Columns as in :func:`entry_timeline`.
     """
     trigger_us = (profile.trigger_s or 60) * 1_000_000
-    alerts = batch_alerts(events, profile).select(
-        trim_ws("ip").alias("ip"), ((F.col("batch") + 1) * trigger_us).alias("clock_us"), F.unix_seconds("window.end").alias("end")
+    alerts = alerts.select(
+        trim_ws("ip").alias("ip"), ((F.col("minute") + 1) * trigger_us).alias("clock_us"), F.unix_seconds("end").alias("end")
     )
     writes = alerts.where(F.length("ip") > 0).groupBy("ip", "clock_us").agg(F.max("end").alias("end"))
     return entry_timeline(writes.select("ip", "clock_us", F.lit("").alias("detector_id"), F.col("clock_us").alias("batch_id"), "end"), profile.ttl_s or 90)

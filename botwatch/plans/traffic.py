@@ -13,7 +13,8 @@ from botwatch.config import STRUCTURED
 from botwatch.functions.timecols import valid_epoch
 from botwatch.operators import traffic as T
 from botwatch.operators.detect import detect_bots
-from botwatch.operators.watermark import append_output, final_watermark
+from botwatch.operators.minutes import closed_groups
+from botwatch.plans.replay import minutes_of_log
 from botwatch.session import fresh_dir
 from botwatch.sources.tables import click_events
 
@@ -25,12 +26,12 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 def block_bots_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Block detected bots minute by minute and report per address what was stopped and what got through.
 
-    Replays the stream's micro-batches over the stored log.  Writes every
+    Streams the stored log through the minute-by-minute detector.  Writes every
     blocklist entry to ``blocklist`` and the requests not stopped to ``passed``.
     """
     out = out_dir or fresh_dir(spark, "guard")
     events = _events(spark, root)
-    T.minute_blocks(events).write.parquet(f"{out}/blocklist")
+    T.minute_blocks(minutes_of_log(spark, root).alerts).write.parquet(f"{out}/blocklist")
     entries = spark.read.parquet(f"{out}/blocklist")
     T.passed_requests(events, entries).write.parquet(f"{out}/passed")
     return T.block_report(events, entries)
@@ -43,9 +44,10 @@ def correct_detections_job(spark: SparkSession, root: str, out_dir: str | None =
     """
     path = f"{out_dir or fresh_dir(spark, 'corrected')}/detections"
     events = _events(spark, root)
-    closed = F.col("utime_end") <= final_watermark(events, STRUCTURED.watermark_s or 0)
+    latest = events.where(valid_epoch("unix_time")).agg(F.max("unix_time")).scalar()
+    closed = F.col("utime_end") <= latest - F.lit(STRUCTURED.watermark_s or 0)
     detect_bots(events).where(closed).write.parquet(path)
-    return T.corrections(append_output(events), spark.read.parquet(path))
+    return T.corrections(closed_groups(minutes_of_log(spark, root)), spark.read.parquet(path))
 
 
 def human_click_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -20,3 +20,13 @@ def read_table(spark: SparkSession, root: str, name: str, partitions: int | None
 def click_events(spark: SparkSession, root: str) -> DataFrame:
     """Typed click events: ip, unix_time, type, category_id, arrival_ts."""
     return read_table(spark, root, "click_events")
+
+
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a stored table as a stream, each of its files once.
+
+    The name is given as a pattern, which lets the source take a single file as
+    well as a folder.
+    """
+    path = f"{root.rstrip('/')}/{name}.parque[t]"
+    return spark.readStream.schema(read_table(spark, root, name).schema).parquet(path)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from botwatch.config import STRUCTURED
 from botwatch.functions.ratio import array_distinct_count, array_label_ratio, register_sql_functions
-from botwatch.operators import watermark as W
 from botwatch.operators.detect import features_flat
+from botwatch.operators.minutes import changed_groups, closed_groups, late_rows, of_log
 from botwatch.operators.profile import ip_profile
 from botwatch.operators.windows import add_event_time
 
@@ -77,8 +77,9 @@ def test_late_click(spark):
     test = STRUCTURED.with_(threshold_ratio=2.0)
     complete = {(int(r.start.replace(tzinfo=timezone.utc).timestamp()), r.ip): r.cnt for r in features_flat(df, test).collect()}
     assert complete[(1543579920, "172.20.0.0")] == 61 and complete[(1543579980, "172.20.0.0")] == 61
-    dropped = {(int(r.start.replace(tzinfo=timezone.utc).timestamp()), r.ip): r.dropped for r in W.dropped_rows(df, test).collect()}
+    log = of_log(df, test)
+    dropped = {(int(r.start.replace(tzinfo=timezone.utc).timestamp()), r.ip): r.dropped for r in late_rows(log).collect()}
     assert dropped == {(1543579920, "172.20.0.0"): 1, (1543579980, "172.20.0.0"): 1}
-    for out in (W.update_output(df, test), W.append_output(df, test)):
+    for out in (changed_groups(log), closed_groups(log)):
         cnts = {(r.utime_start, r.ip): r.cnt for r in out.collect()}
         assert cnts.get((1543579920, "172.20.0.0")) == 60

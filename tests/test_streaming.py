@@ -48,7 +48,7 @@ def test_file_ingest_restarts_read_each_file_once(spark, tiny):
 
 
 def test_update_mode_job_writes_results_alerts_and_blocklist(spark):
-    from botwatch.operators import watermark as W
+    from botwatch.operators.minutes import changed_groups, of_log
     from botwatch.streaming.store import BatchFolders
     from tests.test_watermark import SCHEMA, small_stream
 
@@ -62,7 +62,7 @@ def test_update_mode_job_writes_results_alerts_and_blocklist(spark):
         q, sinks = J.start_detector(read_landed_events(spark, f"{work}/landing", df.schema), paths, STRUCTURED, "update", True)
         run_to_end(q)
     got = J.read_results(spark, paths, "update")
-    want = W.update_output(df, STRUCTURED)
+    want = changed_groups(of_log(df, STRUCTURED))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     alerts = BatchFolders(paths.alerts).read_all(spark)
     assert alerts.count() >= want.count()

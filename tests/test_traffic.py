@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from botwatch.operators import traffic as T
-from botwatch.operators.watermark import batch_alerts
+from botwatch.operators.minutes import of_log
 from botwatch.operators.windows import add_window
 from botwatch.plans import event_windows, replay, traffic
 from botwatch.plans.traffic import _events
@@ -31,9 +31,9 @@ def address(ip):
 def test_blocks_follow_the_alerts_of_every_minute(spark, root, scratch):
     events = _events(spark, root)
     alerts = defaultdict(set)
-    for row in batch_alerts(events).select("ip", "batch").collect():
+    for row in of_log(events).alerts.select("ip", "minute").collect():
         if address(row.ip):
-            alerts[row.batch].add(address(row.ip))
+            alerts[row.minute].add(address(row.ip))
     entries = defaultdict(list)
     for batch in sorted(alerts):
         clock = (batch + 1) * 60_000_000

@@ -1,14 +1,17 @@
-"""Watermark replays against plain Python and against real streaming queries."""
+"""The minute rule against plain Python, Spark's own watermark and any cut of the stream into micro-batches."""
 
 import math
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from botwatch.config import STRUCTURED
-from botwatch.operators import watermark as W
+from botwatch.operators.minutes import changed_groups, closed_groups, late_rows, of_log
+from botwatch.operators.windows import window_features
 from botwatch.sources.landing import land_events, read_landed_events
 from botwatch.streaming.detector import detections_stream, run_to_end, start
+from botwatch.streaming.minutes import start_minutes
 from botwatch.streaming.sinks import DeliverOnce, UpsertTable
 from botwatch.streaming.store import BatchFolders
 
@@ -83,9 +86,10 @@ def same_map(a, b):
 def test_replay_matches_python(spark, sf001):
     ev = spark.read.parquet(f"{sf001}/click_events.parquet").select("ip", "unix_time", "type", "category_id", "arrival_ts")
     table, append, dropped = py_replay(ev.toPandas())
-    same_map(as_map(W.update_output(ev, P), ["cnt", "uniqCnt", "ratio"]), table)
-    same_map(as_map(W.append_output(ev, P), ["cnt", "uniqCnt", "ratio"]), append)
-    same_map(as_map(W.dropped_rows(ev, P), ["dropped"]), {k: (v,) for k, v in dropped.items()})
+    log = of_log(ev, P)
+    same_map(as_map(changed_groups(log), ["cnt", "uniqCnt", "ratio"]), table)
+    same_map(as_map(closed_groups(log), ["cnt", "uniqCnt", "ratio"]), append)
+    same_map(as_map(late_rows(log), ["dropped"]), {k: (v,) for k, v in dropped.items()})
 
 
 def small_stream():
@@ -121,7 +125,7 @@ def run_stream(spark, scratch, mode):
 
 def test_update_mode_stream_equals_replay(spark, scratch):
     df, got = run_stream(spark, scratch, "update")
-    want = W.update_output(df, P)
+    want = changed_groups(of_log(df, P))
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -130,6 +134,28 @@ def test_append_mode_stream_equals_replay(spark, tmp_path):
     import tempfile
 
     df, got = run_stream(spark, tempfile.mkdtemp(prefix="run-"), "append")
-    want = W.append_output(df, P)
+    want = closed_groups(of_log(df, P))
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_minutes_cut_anywhere_give_the_same(spark, scratch, tiny):
+    """Micro-batches that end inside a minute, hold many minutes or none, and a restart after each."""
+    ev = spark.read.parquet(f"{tiny}/click_events.parquet").select("ip", "unix_time", "type", "category_id", "arrival_ts")
+    cuts = ["2026-03-07 09:30:21", "2026-03-07 09:30:48", "2026-03-08 18:00:00", "2026-03-09 07:11:13"]
+    after = F.size(F.filter(F.array(*(F.lit(c).cast("timestamp") for c in cuts)), lambda c: c <= F.col("arrival_ts")))
+    for part in [*range(len(cuts) + 1), 99]:
+        if part == 99:
+            land_events(ev.limit(0), f"{scratch}/landing")
+        else:
+            land_events(ev.where(after == part), f"{scratch}/landing")
+        query, detector = start_minutes(read_landed_events(spark, f"{scratch}/landing", ev.schema), f"{scratch}/job", P, run_once=True)
+        run_to_end(query)
+    assert len(detector.tables.ids(spark)) > len(cuts)
+    table, append, dropped = py_replay(ev.toPandas())
+    got = detector.results(spark)
+    same_map(as_map(changed_groups(got), ["cnt", "uniqCnt", "ratio"]), table)
+    same_map(as_map(closed_groups(got), ["cnt", "uniqCnt", "ratio"]), append)
+    same_map(as_map(late_rows(got), ["dropped"]), {k: (v,) for k, v in dropped.items()})
+    assert got.closed.count() == len(append) > 0 and dropped  # every closed window was written once
+    assert detector.tables.read(spark, "open").count() < 0.1 * window_features(ev, P).count()  # closed windows leave the state
