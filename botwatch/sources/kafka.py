@@ -22,7 +22,8 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topics: str, starting
 
     Consumed offsets live in the query's checkpoint, so a restarted query
     resumes exactly where it stopped; ``starting_offsets`` only matters for
-    a new checkpoint.
+    a new checkpoint, where :class:`botwatch.streaming.offsets.RecordStore`
+    can say how far each partition was read.
     """
     reader = (
         spark.readStream.format("kafka")

@@ -22,6 +22,7 @@ from botwatch.sources import kafka as K
 from botwatch.sources.json_lines import scan_lines
 from botwatch.sources.landing import read_landed_lines, read_landed_text
 from botwatch.streaming import detector as SD
+from botwatch.streaming.offsets import RecordStore
 from botwatch.streaming.sinks import AlertFeedSink, BlocklistSink, CompleteTable, DeliverOnce, UpsertTable
 from botwatch.streaming.store import BatchFolders
 
@@ -123,14 +124,16 @@ def ingest_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
     return w.trigger(availableNow=True).start()
 
 
-def consume_records(records: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+def consume_records(records: DataFrame, root: str, checkpoint: str) -> tuple[StreamingQuery, RecordStore]:
     """Decode click records into typed events with their position, each record once.
 
-    Consumed offsets are stored in the checkpoint; a restarted reader
-    resumes from them.
+    Events and consumed offsets are stored together below ``root``.  A reader
+    restarted with its checkpoint resumes there; one with a new checkpoint
+    resumes from :meth:`RecordStore.starting_offsets`.
     """
-    w = K.read_events(records).writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-    return w.trigger(availableNow=True).start()
+    store = RecordStore(root)
+    w = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
+    return w.trigger(availableNow=True).start(), store
 
 
 class ConsolePreview:
