@@ -7,13 +7,12 @@ but never extend its life, and a write after expiry creates a new entry.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from botwatch.functions.text import parse_alert, trim_ws
 from botwatch.functions.timecols import instant, plus_seconds
+from botwatch.session import written
 
 ENTRY_COLUMNS = ["ip", "utime_end", "created_at", "expires_at"]
 
@@ -106,39 +105,47 @@ def batch_writes(feed: DataFrame) -> DataFrame:
     return g.select("ip", F.unix_micros("_clock").alias("clock_us"), "detector_id", "batch_id", "end")
 
 
-_ENTRY_SCHEMA = T.StructType(
-    [
-        T.StructField("ip", T.StringType()),
-        T.StructField("created_us", T.LongType()),
-        T.StructField("utime_end", T.LongType()),
-        T.StructField("writes", T.LongType()),
-    ]
-)
-
-
-def _entries_of_run(ttl_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Entries of one run of writes, following the creation chain in clock order."""
-        pdf = pdf.sort_values(["clock_us", "detector_id", "batch_id"], kind="stable")
-        clocks = pdf["clock_us"].to_numpy()
-        ends = pdf["end"].to_numpy()
-        out_created, out_end, out_writes = [], [], []
-        start = None
-        for c, e in zip(clocks, ends):
-            if start is None or c >= start + ttl_us:
-                start = int(c)
-                out_created.append(start)
-                out_end.append(None if pd.isna(e) else int(e))
-                out_writes.append(0)
-            elif not pd.isna(e):
-                out_end[-1] = int(e) if out_end[-1] is None else max(out_end[-1], int(e))
-            out_writes[-1] += 1
-        ip = pdf["ip"].iloc[0]
-        return pd.DataFrame(
-            {"ip": [ip] * len(out_created), "created_us": out_created, "utime_end": out_end, "writes": out_writes}
-        )
-
-    return run
+def _successors(writes: DataFrame, ttl_us: int) -> DataFrame:
+    """``ip, clock_us, next_us, starts`` for every clock at which an address was written.
+
+    ``next_us`` is the write that makes the next entry if this one makes one:
+    the first that comes ``ttl_us`` later or more.  It is null when the address
+    pauses for that long, and the write after such a pause ``starts`` a chain of
+    its own.  All of this lies within two spans of ``ttl_us`` around the write,
+    so the work is split by address and span, however busy an address is.
+    """
+    placed = writes.select("ip", "clock_us").distinct().withColumn("span", F.floor(F.col("clock_us") / ttl_us))
+    probes = placed.select("ip", "clock_us", (F.col("span") + 1).alias("span"), (F.col("clock_us") + ttl_us).alias("at"))
+    both = probes.unionByName(placed.select("ip", "span", F.col("clock_us").alias("at"), F.col("clock_us").alias("write")), allowMissingColumns=True)
+    later = F.min("write").over(Window.partitionBy("ip", "span").orderBy(F.col("at").desc()))  # writes at the same time or later
+    found = both.withColumn("next_us", later).where(F.col("clock_us").isNotNull()).select("ip", "clock_us", F.col("span") - 1, "next_us")
+    found = found.toDF("ip", "clock_us", "span", "next_us")
+    ends = placed.groupBy("ip", "span").agg(F.min("clock_us").alias("first_us"), F.max("clock_us").alias("last_us"))
+    after = ends.select("ip", (F.col("span") - 2).alias("span"), F.col("first_us").alias("after_us"))
+    before = ends.select("ip", (F.col("span") + 1).alias("span"), F.col("last_us").alias("before_us"))
+    joined = found.join(ends, ["ip", "span"]).join(after, ["ip", "span"], "left").join(before, ["ip", "span"], "left")
+    paused = F.coalesce(F.col("before_us") <= F.col("clock_us") - ttl_us, F.lit(True))
+    return joined.select(
+        "ip", "clock_us", F.coalesce("next_us", "after_us").alias("next_us"), ((F.col("clock_us") == F.col("first_us")) & paused).alias("starts")
+    )
+
+
+def _creations(writes: DataFrame, ttl_us: int) -> DataFrame:
+    """``ip, created_us``: the writes that make an entry.
+
+    They are those that the links of :func:`_successors` reach from the start of
+    a chain.  Links are doubled each round, so a chain of a thousand entries
+    takes ten rounds.
+    """
+    links = written(_successors(writes, ttl_us), "successors")
+    made = links.where("starts").select("ip", "clock_us")
+    jumps = links.where("next_us is not null").select("ip", "clock_us", "next_us")
+    while not jumps.isEmpty():
+        reached = made.join(jumps, ["ip", "clock_us"]).select("ip", F.col("next_us").alias("clock_us"))
+        made = written(made.union(reached), "creations")
+        onward = jumps.select("ip", F.col("clock_us").alias("next_us"), F.col("next_us").alias("far_us"))
+        jumps = written(jumps.join(onward, ["ip", "next_us"]).select("ip", "clock_us", F.col("far_us").alias("next_us")), "jumps")
+    return made.select("ip", F.col("clock_us").alias("created_us"))
 
 
 def entry_timeline(writes: DataFrame, ttl_s: int = 90) -> DataFrame:
@@ -148,25 +155,23 @@ def entry_timeline(writes: DataFrame, ttl_s: int = 90) -> DataFrame:
     the entry while it lived), writes (number of batches that wrote it).
 
     Which write creates an entry depends on when the previous entry was
-    created, a chain no window function expresses.  A gap of at least
-    ``ttl_s`` between two writes of an address always starts a new entry,
-    so the writes are first cut into runs at such gaps with window
-    functions; only within a run is the chain followed, in a grouped pandas
-    step keyed by (ip, run).  A run holds one address's consecutive
-    alerts, not its whole history.
+    created.  :func:`_creations` follows these chains; every write then belongs
+    to the last entry created by its time, in its span of ``ttl_s`` or the one before.
     """
     ttl_us = ttl_s * 1_000_000
-    key = Window.partitionBy("ip").orderBy("clock_us", "detector_id", "batch_id")
-    prev = F.lag("clock_us").over(key)
-    starts = (prev.isNull() | (F.col("clock_us") - prev >= ttl_us)).cast("int")
-    runs = writes.withColumn("_new", starts).withColumn("_run", F.sum("_new").over(key.rowsBetween(Window.unboundedPreceding, 0)))
-    entries = runs.select("ip", "_run", "clock_us", "detector_id", "batch_id", "end").groupBy("ip", "_run").applyInPandas(
-        _entries_of_run(ttl_us), _ENTRY_SCHEMA
+    span = lambda clock: F.floor(F.col(clock) / ttl_us).alias("span")
+    made = _creations(writes, ttl_us).select("ip", "created_us", span("created_us"))
+    earlier = made.groupBy("ip", (F.col("span") + 1).alias("span")).agg(F.max("created_us").alias("earlier_us"))
+    placed = writes.select("ip", "clock_us", "end", span("clock_us"))
+    both = placed.unionByName(made.withColumn("clock_us", F.col("created_us")), allowMissingColumns=True)
+    here = F.max("created_us").over(Window.partitionBy("ip", "span").orderBy("clock_us"))
+    owned = both.withColumn("here_us", here).where(F.col("created_us").isNull()).join(earlier, ["ip", "span"], "left")
+    entries = owned.groupBy("ip", F.coalesce("here_us", "earlier_us").alias("created_us")).agg(
+        F.max("end").alias("utime_end"), F.count(F.lit(1)).alias("writes")
     )
-    created = F.timestamp_micros("created_us")
     return entries.select(
         "ip",
-        created.alias("created_at"),
+        F.timestamp_micros("created_us").alias("created_at"),
         F.timestamp_micros(F.col("created_us") + ttl_us).alias("expires_at"),
         "utime_end",
         "writes",

@@ -220,3 +220,30 @@ def test_alert_sink_replay_only_batch_keeps_entries(spark, scratch):
     got = [(r.ip, r.utime_end) for r in sink.entries(spark).collect()]
     assert got == [("10.0.0.1", 120)]
     assert sink.delivered(spark).count() == 1
+
+
+def test_timeline_of_long_and_crowded_chains(spark):
+    """Made-up writes: an address written without a pause for hours, one at the edges of an entry's life, one in bursts."""
+    import random
+
+    rng, rows = random.Random(2), []
+    clocks = {
+        "steady": sorted({rng.randrange(0, 4 * 3600 * 10**6) for _ in range(1500)}),
+        "edges": [k * 90 * 10**6 + d for k in range(0, 40, 2) for d in (-1, 0, 0, 1)][1:],
+        "bursts": [b * 10**8 + s for b in (1, 2, 5, 6, 40) for s in range(0, 9 * 10**7, 7 * 10**6)],
+    }
+    for ip, times in clocks.items():
+        rows += [(ip, at, "d", n, rng.choice([None, n, n % 17])) for n, at in enumerate(times)]
+    want = []
+    for ip in clocks:
+        entry = None
+        for _, at, _, _, end in sorted((r for r in rows if r[0] == ip), key=lambda r: r[1]):
+            if entry is None or at >= entry[1] + 90 * 10**6:
+                entry = [ip, at, None, 0]
+                want.append(entry)
+            entry[2] = end if entry[2] is None else max(entry[2], end if end is not None else entry[2])
+            entry[3] += 1
+    writes = spark.createDataFrame(rows, "ip string, clock_us long, detector_id string, batch_id long, end long")
+    got = B.entry_timeline(writes).select("ip", F.unix_micros("created_at"), "utime_end", "writes").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(want) > 130
+    assert B.entry_timeline(writes.limit(0)).count() == 0
