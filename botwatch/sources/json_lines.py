@@ -59,17 +59,18 @@ def parse_event_text(text: Column | str) -> Column:
 
 
 def _objects(s: Column) -> Column:
-    """The text's JSON objects and an empty one after them.
+    """The text's JSON objects and one more that holds the text's own hash.
 
     Spark ignores what follows the first complete value.  Inside an array
     all of the text must be JSON, and the closing object is only reached
     when the text does not end the array itself.
     """
-    return F.from_json(F.concat(F.lit("["), s, F.lit(",{}]")), _TEXT_SCHEMA, _STRICT)
+    return F.from_json(F.concat(F.lit("["), s, F.lit(',{"ip":"'), F.hex(F.xxhash64(s)), F.lit('"}]')), _TEXT_SCHEMA, _STRICT)
 
 
 def _is_object(s: Column, j: Column) -> Column:
-    return s.startswith("{") & s.endswith("}") & (F.size(j) == 2)
+    closed = F.get(j, F.lit(1))["ip"] == F.hex(F.xxhash64(s))
+    return s.startswith("{") & s.endswith("}") & (F.size(j) == 2) & closed
 
 
 def _typed(j: Column) -> Column:

@@ -102,14 +102,18 @@ def file_events(spark: SparkSession, landing_dir: str) -> DataFrame:
     return scan_lines(read_landed_text(spark, landing_dir, stream=True))
 
 
-def file_job(spark: SparkSession, landing_dir: str, paths: JobPaths, run_once: bool = False, clock=None):
-    """Landed JSON files -> detector (structured profile, complete mode) -> sinks."""
-    return start_detector(file_events(spark, landing_dir), paths, STRUCTURED, "complete", run_once, "file_detections", clock)
+def file_job(spark: SparkSession, landing_dir: str, paths: JobPaths, run_once: bool = False, clock=None, mode: str = "update"):
+    """Landed JSON files -> detector (structured profile) -> sinks.
+
+    In update mode closed windows leave the state, and only bots that are still
+    active are blocked again; complete mode keeps and writes every window.
+    """
+    return start_detector(file_events(spark, landing_dir), paths, STRUCTURED, mode, run_once, "file_detections", clock)
 
 
-def kafka_job(records: DataFrame, paths: JobPaths, run_once: bool = False, clock=None):
-    """Kafka records (from :func:`botwatch.sources.kafka.subscribe`) -> detector -> sinks."""
-    return start_detector(K.read_events(records), paths, STRUCTURED, "complete", run_once, "kafka_detections", clock)
+def kafka_job(records: DataFrame, paths: JobPaths, run_once: bool = False, clock=None, mode: str = "update"):
+    """Kafka records (from :func:`botwatch.sources.kafka.subscribe`) -> detector -> sinks, as :func:`file_job`."""
+    return start_detector(K.read_events(records), paths, STRUCTURED, mode, run_once, "kafka_detections", clock)
 
 
 def ingest_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
@@ -208,9 +212,10 @@ def arrival_job(
 
     Each window is analysed once, after the watermark on the record
     timestamp (allowing ``lateness_s`` of disorder between partitions)
-    passes its end.  Append mode keeps only open windows in state.
+    passes its end.  Append mode keeps only open windows in state.  Every
+    record moves the watermark, also one that holds no event.
     """
-    timed = K.read_events(records).withWatermark("timestamp", f"{lateness_s} seconds")
+    timed = K.read_events(records.withWatermark("timestamp", f"{lateness_s} seconds"))
     feats = arrival_features_of(timed, profile, "timestamp")
     sinks = ArrivalWindowSinks(paths, profile, clock)
     q = SD.start(feats, sinks, paths.checkpoint, "append", SD.trigger_of(profile, run_once), "arrival_windows")

@@ -160,3 +160,10 @@ def test_only_one_json_object_is_an_event(spark):
     texts = ['{"ip":"a"}', '{"ip":"a"} junk {x}', '{"ip":"a"} {"ip":"b"}', '{"ip":"a"},{"ip":"b"}', "{'ip':'a'}", '{"ip":"a"}], junk {x}', '{"unix_time":NaN}']
     lines = spark.createDataFrame([(t,) for t in texts], "value string")
     assert [r.value for r in quarantine(lines).collect()] == texts[1:]
+
+
+def test_a_line_that_ends_its_array_is_no_event(spark):
+    # corrupted on purpose: the first object is whole, but more follows it
+    lines = ['{"ip":"a"},{"ip":"b"}] {}', '{"ip":"a"}] {"ip":"b"}', '{"ip":"a"},{"ip":"b"}', '{"ip":"a"},{}']
+    rows = parse_lines(spark.createDataFrame([(line,) for line in [*lines, '{"ip":"a"},']], "value string")).collect()
+    assert [r.parsed for r in rows] == [False] * 4 + [True] and rows[-1].ip == "a"
