@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import re
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -13,48 +15,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.llm.hashing import text_bytes, words
 from botwatch.llm.tables import slices, stored
 
-_PUNCTUATION = b".,;:!?"
+#: The pieces that a word vocabulary's tokenizer merges bytes in.
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+#: Ends a piece; the vocabulary writes ``</w>`` for it.
+_END = "\x7f"
+#: Texts with special tokens, the end sign itself, or characters that libraries lower-case or split differently.
+_UNUSUAL = re.compile("<\\||[\x1c-\x1f\x7f\u0130\u03a3]")
 
 
-class _Recent(dict):
-    """A cache of the entries of late; it holds at most twice ``limit``."""
-
-    def __init__(self, limit: int) -> None:
-        self.limit, self.older = limit, {}
-
-    def __missing__(self, key):
-        found = self.older.get(key)
-        if found is not None:
-            self[key] = found
-        return found
-
-    def __setitem__(self, key, value) -> None:
-        if len(self) >= self.limit:
-            self.older = dict(self)
-            self.clear()
-        super().__setitem__(key, value)
+def _byte_alphabet() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it can be seen, else one from 256 on."""
+    seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = (b for b in range(256) if b not in seen)
+    return {chr(b): b for b in seen} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
 class WordTokenizer:
-    """Token ids of texts from ids of their distinct words.
+    """Token ids under a vocabulary of lower-case words, such as ``word_bpe_49k.json``.
 
-    The tokenizer must treat white space as a border and fold case, as
-    ``word_bpe_49k.json`` does; then a text's ids are those of its words in
-    order.  Texts with the marker ``<|`` may hold special tokens and are
-    encoded whole.
+    The file's own tokenizer spends most of its time per piece.  Here one
+    expression marks the end of every piece of a text, and a byte-pair encoder
+    that knows the same merges takes the text as a whole.  Texts with unusual
+    characters go through the file's own tokenizer.
     """
 
     _open: dict[str, WordTokenizer] = {}
 
     def __init__(self, path: str) -> None:
+        import regex
+        import tiktoken
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word, self.by_core = _Recent(60_000), _Recent(500_000)
+        alphabet, merges = _byte_alphabet(), {}
+        for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            if not token.startswith("<|"):
+                word = token.removesuffix("</w>") or token
+                merges[bytes(alphabet[c] for c in word) + (_END.encode() if word != token else b"")] = rank
+        self.pieces = regex.compile(PIECE)
+        self.encoder = tiktoken.Encoding("words", pat_str=rf"[^{_END}\s]+{_END}", mergeable_ranks=merges, special_tokens={})
 
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
@@ -63,46 +65,16 @@ class WordTokenizer:
             cls._open[path] = cls(path)
         return cls._open[path]
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _learn(self, new: list[bytes]) -> list[bytes]:
-        """Ids of words not seen of late; a word's letters and closing punctuation are separate to the tokenizer."""
-        parts = []
-        for word in new:
-            core = word.rstrip(_PUNCTUATION)
-            parts.append((core.lower(), word[len(core) :]) if core and core.isalpha() else (word, b""))
-        wanted = {p for pair in parts for p in pair if p}
-        known = {p: self.by_core[p] for p in wanted} | {b"": b""}
-        missing = [p for p, ids in known.items() if ids is None]
-        for p, ids in zip(missing, self._encode(missing)):
-            known[p] = self.by_core[p] = ids
-        return [known[core] + known[rest] for core, rest in parts]
+    def ids(self, text: str) -> list[int]:
+        """Token ids of one text."""
+        if _UNUSUAL.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        plain = unicodedata.normalize("NFC", text).lower()
+        return self.encoder.encode_ordinary(self.pieces.sub(rf"\g<0>{_END}", plain))
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """For every text its ids as little-endian unsigned 32-bit numbers."""
-        found = words(column)
-        data, offsets = text_bytes(column)
-        kinds, at, place = np.unique(found.hashes, return_index=True, return_inverse=True)
-        ids = [self.by_word[k] for k in kinds.tolist()]
-        new = [i for i, k in enumerate(ids) if k is None]
-        raw = data.tobytes()
-        for i, k in zip(new, self._learn([raw[found.start[at[i]] : found.stop[at[i]]] for i in new])):
-            ids[i] = self.by_word[int(kinds[i])] = k
-        sizes = np.fromiter((len(k) >> 2 for k in ids), dtype=np.int64, count=len(ids))
-        pool = np.frombuffer(b"".join(ids), dtype="<u4")
-        lengths = sizes[place]
-        ends = np.cumsum(lengths)
-        first = (np.cumsum(sizes) - sizes)[place]
-        flat = pool[np.repeat(first - ends + lengths, lengths) + np.arange(int(ends[-1]) if len(ends) else 0)]
-        border = np.concatenate([[0], ends])[found.first]
-        out = [flat[a:b].tobytes() for a, b in zip(border[:-1], border[1:])]
-        if b"<|" in raw:
-            for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
-                if b"<|" in raw[a:b]:
-                    out[i] = self._encode([raw[a:b]])[0]
-        return out
+        return [np.array(self.ids(text or ""), dtype="<u4").tobytes() for text in column.to_pylist()]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -83,3 +83,12 @@ def test_tightest_window_is_taken(capacity):
         room.append(expected[-1] - length)
     windows, offsets = window_packing.best_fit(lengths, capacity)
     assert [capacity - o for o in offsets] == expected and max(windows) + 1 == len(room)
+
+
+def test_word_ids_equal_the_tokenizers_own():
+    from botwatch.llm.packing import WordTokenizer
+
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    odd = ["Ünï ΣΑΣ İstanbul", "it's 12½ ²", "a\x7fb \x1c c", "é Å", "x <|endoftext|>Y", "don'T we'LL", " 　 ok​", "日本語123テスト", "İ \U0001f600!!"]
+    for text in [t or "" for t in texts()] + odd:
+        assert WordTokenizer.of(path).ids(text) == WordTokenizer.of(path).tokenizer.encode(text, add_special_tokens=False).ids, text[:50]
