@@ -13,6 +13,8 @@ from botwatch.llm.hashing import mix
 
 PROBES = 3
 SEGMENT_BITS = 1 << 15
+#: Keys that a task gathers before it sends their positions, so that a segment's come together.
+GATHERED = 1 << 20
 #: The largest filter: 128 MB.  Beyond about 300 million keys it lets more keys through, never fewer.
 MOST_BITS = 1 << 30
 
@@ -38,18 +40,31 @@ def build_filter(keys: DataFrame, bits: int, repeated: bool = False) -> np.ndarr
     """
 
     def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            at, times = np.unique(probes(batch.column(0).to_numpy(zero_copy_only=False), bits), return_counts=True)
-            low = (at % SEGMENT_BITS).astype(np.uint16)
-            segments, first = np.unique(at // SEGMENT_BITS, return_index=True)
-            ends = [*first[1:], len(at)]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "segment": pa.array(segments, pa.int64()),
-                    "once": pa.array([low[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-                    "again": pa.array([low[a:b][times[a:b] > 1].tobytes() for a, b in zip(first, ends)], pa.binary()),
-                }
-            )
+            held.append(batch.column(0).to_numpy(zero_copy_only=False))
+            size += batch.num_rows
+            if size >= GATHERED:
+                yield sent(np.concatenate(held))
+                held, size = [], 0
+        if size:
+            yield sent(np.concatenate(held))
+
+    def sent(gathered: np.ndarray) -> pa.RecordBatch:
+        at = np.sort(probes(gathered, bits), axis=None)
+        again = np.r_[at[1:] == at[:-1], False]
+        first = np.r_[True, at[1:] != at[:-1]]
+        at, times = at[first], np.logical_or.reduceat(again, np.flatnonzero(first))
+        low = (at % SEGMENT_BITS).astype(np.uint16)
+        segments, start = np.unique(at // SEGMENT_BITS, return_index=True)
+        spans = list(zip(start, [*start[1:], len(at)]))
+        return pa.RecordBatch.from_pydict(
+            {
+                "segment": pa.array(segments, pa.int64()),
+                "once": pa.array([low[a:b].tobytes() for a, b in spans], pa.binary()),
+                "again": pa.array([low[a:b][times[a:b]].tobytes() for a, b in spans], pa.binary()),
+            }
+        )
 
     def merged(pieces: pd.DataFrame) -> pd.DataFrame:
         times = np.zeros(SEGMENT_BITS, dtype=np.int64)
