@@ -93,10 +93,25 @@ def _units(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(found, "id long, first long, last long, inner long, around long")
 
 
+def _split(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``id`` may be among the wanted, and those whose surely isn't, which need no shuffle."""
+    bitmap = docs.sparkSession.sparkContext.broadcast(build_filter(wanted.select("id"), filter_bits(wanted.count())))
+
+    def part(likely: bool) -> DataFrame:
+        def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(passes(bitmap.value, batch.column("id").to_numpy()) == likely))
+
+        return docs.mapInArrow(some, docs.schema)
+
+    return part(True), part(False)
+
+
 def _contexts(docs: DataFrame, units: DataFrame, length: int) -> DataFrame:
     """The text around some units: ``id, first, copies, context``."""
-    wanted = units.groupBy("id").agg(F.collect_list(F.struct("first", "last", "copies")).alias("units"))
-    each = docs.select("id", F.col("text").cast("binary").alias("text")).join(wanted, "id").select("id", "text", F.explode("units").alias("unit"))
+    wanted = stored(units.groupBy("id").agg(F.collect_list(F.struct("first", "last", "copies")).alias("units")), "context-places")
+    texts = _split(docs, wanted)[0].select("id", F.col("text").cast("binary").alias("text"))
+    each = texts.join(wanted, "id").select("id", "text", F.explode("units").alias("unit"))
     context = F.substring("text", F.col("unit.first").cast("int") + 1, (F.col("unit.last") - F.col("unit.first")).cast("int") + length)
     return each.select("id", "unit.first", "unit.copies", context.alias("context"))
 
@@ -195,8 +210,12 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
             names = ["id", "n_bytes", "n_removed", "n_spans", "kept"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
+    spans = stored(repeated_spans(source, length), "repeated-spans")
+    likely, untouched = _split(source, spans)
+    nothing = F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")
     return (
-        source.join(repeated_spans(source, length), "id", "left")
+        likely.join(spans, "id", "left")
+        .union(untouched.select("id", "text", nothing))
         .mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
         .withColumnRenamed("id", key)
     )
