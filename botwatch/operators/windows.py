@@ -9,6 +9,8 @@ sends one partial row per window, category and task, not one per request.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ def add_window(df: DataFrame, time_col: str, window_s: int, slide_s: int, name:
     return df.withColumn(name, F.window(time_col, f"{window_s} seconds", f"{slide_s} seconds"))
 
 
+def timed_events(df: DataFrame, profile: RuleProfile, arrival_col: str = "arrival_ts", watermark_s: int | None = None) -> DataFrame:
+    """Add ``_t``, the time on the profile's clock; see :func:`windowed`."""
+    if profile.time_basis == "event":
+        # a plain range predicate reaches the Parquet scan (row-group skipping)
+        timed = add_event_time(df.where(valid_epoch("unix_time")), "unix_time", "_t")
+    else:
+        timed = df.withColumn("_t", F.col(arrival_col))
+    return timed if watermark_s is None else timed.withWatermark("_t", f"{watermark_s} seconds")
+
+
 def windowed(
     df: DataFrame, profile: RuleProfile, arrival_col: str = "arrival_ts", watermark_s: int | None = None
 ) -> DataFrame:
@@ -44,13 +56,7 @@ def windowed(
     every row counts whatever its ``unix_time``.  With ``watermark_s`` the
     time column carries a watermark (for streaming state eviction).
     """
-    if profile.time_basis == "event":
-        # a plain range predicate reaches the Parquet scan (row-group skipping)
-        timed = add_event_time(df.where(valid_epoch("unix_time")), "unix_time", "_t")
-    else:
-        timed = df.withColumn("_t", F.col(arrival_col))
-    if watermark_s is not None:
-        timed = timed.withWatermark("_t", f"{watermark_s} seconds")
+    timed = timed_events(df, profile, arrival_col, watermark_s)
     return add_window(timed, "_t", profile.window_s, profile.slide_s).drop("_t")
 
 
@@ -127,6 +133,30 @@ def window_features(
     return grouped_features(windowed(events, profile, arrival_col, watermark_s), ["window", "ip"], profile, extra)
 
 
+def paned_features(events: DataFrame, profile: RuleProfile, arrival_col: str = "arrival_ts", watermark_s: int | None = None) -> DataFrame:
+    """The features of :func:`window_features`, counted by pane first.
+
+    Panes are the longest stretches that no window cuts.  Requests are counted
+    per (pane, ip, category), these counts are added up per window, and then
+    per (window, ip).  So a request is kept once, however many windows hold
+    it, and no task keeps all categories of a hot address.  On a stream the
+    three aggregates are chained, which only append mode allows.  The slide
+    must not be longer than the window.
+    """
+    if profile.slide_s > profile.window_s:
+        raise ValueError("the slide must not be longer than the window")
+    pane = F.window("_t", f"{math.gcd(profile.window_s, profile.slide_s)} seconds")
+    counts = timed_events(events, profile, arrival_col, watermark_s).groupBy(pane.alias("pane"), "ip", "category_id").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.count_if(is_label("type", profile.click_label)).alias("clicks"),
+        F.count_if(is_label("type", profile.view_label)).alias("views"),
+    )
+    window = F.window(F.window_time("pane"), f"{profile.window_s} seconds", f"{profile.slide_s} seconds")
+    sums = [F.sum(c).alias(c) for c in ("cnt", "clicks", "views")]
+    by_category = counts.groupBy(window.alias("window"), "ip", "category_id").agg(*sums)
+    return with_ratio(by_category.groupBy("window", "ip").agg(*sums, F.count("category_id").cast("int").alias("uniqCnt")))
+
+
 def flatten_window(df: DataFrame, start: str = "start", end: str = "end", window: str = "window") -> DataFrame:
     """Replace the window struct with ``start`` and ``end`` columns."""
     cols = [F.col(f"{window}.start").alias(start), F.col(f"{window}.end").alias(end)]

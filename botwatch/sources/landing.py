@@ -2,14 +2,14 @@
 
 ``land_lines`` writes a table of lines back out as text files, one folder
 per original file name, lines in order; ``read_landed_lines`` reads such a
-folder (batch or stream) and restores each line's file name and 1-based
-line number.  ``land_events`` drops typed events as Parquet files.  These
+folder and restores each line's file name and 1-based line number;
+``number_lines`` does so for a micro-batch.  ``land_events`` drops typed events as Parquet files.  These
 let a stored day of traffic be replayed through the streaming jobs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botwatch.config import CLICK_SCHEMA
@@ -25,24 +25,31 @@ def land_lines(lines: DataFrame, landing_dir: str) -> None:
     out.select("file_name", "value").write.mode("append").partitionBy("file_name").text(landing_dir)
 
 
-def _whole_files(spark: SparkSession, landing_dir: str, stream: bool) -> DataFrame:
+def read_landed_parts(spark: SparkSession, landing_dir: str, stream: bool = True) -> DataFrame:
+    """Lines of landed files with the part of the file they were read from: path, part, file_name, value."""
     reader = spark.readStream if stream else spark.read
-    return reader.schema("value string, file_name string").text(landing_dir, wholetext=True)
+    files = reader.schema("value string, file_name string").text(landing_dir, lineSep="\n")
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("part"), "file_name", "value")
 
 
-def read_landed_lines(spark: SparkSession, landing_dir: str, stream: bool = True) -> DataFrame:
-    """Lines of landed files with their position: file_name, line_no, value.
+def number_lines(parts: DataFrame) -> DataFrame:
+    """Exact 1-based line numbers for :func:`read_landed_parts`: file_name, line_no, value.
 
-    Files are read whole (one row per file; landed files are small), split
-    on line breaks and numbered, so line numbers are exact however the
-    folder is split into tasks.
+    Takes a stored folder or one micro-batch.  Spark reads a large file in
+    parts, each in order by one task.  A line's number is its place in its part
+    plus the lines of all earlier parts of the file, so only one row per
+    part is shuffled and no file has to fit into memory.
     """
-    files = _whole_files(spark, landing_dir, stream)
-    parts = F.split(F.col("value"), "\n", -1)
-    # the writer ends every line with a break, so the last element is empty
-    lines = F.when(F.col("value").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    exploded = files.select("file_name", F.posexplode(lines).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("line").alias("value"))
+    placed = parts.withColumn("place", F.monotonically_increasing_id())
+    counts = placed.groupBy("path", "part").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("path", "part", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.join(starts, ["path", "part"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "value")
+
+
+def read_landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lines of a folder of landed files with their position: file_name, line_no, value."""
+    return number_lines(read_landed_parts(spark, landing_dir, stream=False))
 
 
 def read_landed_text(spark: SparkSession, landing_dir: str, stream: bool = True) -> DataFrame:

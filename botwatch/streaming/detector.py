@@ -4,8 +4,9 @@ The transform is the batch one; on a stream the event-time profile adds a
 watermark on the event timestamp.  In complete mode (the classic setup)
 the watermark drops nothing and every window is kept and re-emitted; in
 update and append modes it evicts closed windows and ignores late rows.
-Exact distinct categories use ``size(collect_set(...))``, which streaming
-aggregation accepts, unlike ``count(DISTINCT ...)``.
+Streaming aggregation rejects ``count(DISTINCT ...)``.  Append mode chains
+aggregates instead, so a hot address is spread by category; the other modes
+allow one aggregate only and use ``size(collect_set(...))``.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from botwatch.config import STRUCTURED, RuleProfile
 from botwatch.operators.detect import detections_from_features
-from botwatch.operators.windows import window_features
+from botwatch.operators.windows import paned_features, window_features
 
 
-def detections_stream(events: DataFrame, profile: RuleProfile = STRUCTURED, arrival_col: str = "arrival_ts") -> DataFrame:
-    """Flagged (window, ip) rows of a streaming event DataFrame."""
+def detections_stream(events: DataFrame, profile: RuleProfile = STRUCTURED, arrival_col: str = "arrival_ts", mode: str = "complete") -> DataFrame:
+    """Flagged (window, ip) rows of a streaming event DataFrame, to be written in output mode ``mode``."""
     wm = profile.watermark_s if profile.time_basis == "event" else None
-    feats = window_features(events, profile, arrival_col=arrival_col, watermark_s=wm)
+    if mode == "append" and wm is not None and profile.slide_s <= profile.window_s:
+        feats = paned_features(events, profile, watermark_s=wm)
+    else:
+        feats = window_features(events, profile, arrival_col=arrival_col, watermark_s=wm)
     return detections_from_features(feats, profile)
 
 

@@ -20,7 +20,7 @@ from botwatch.functions.text import alert_line
 from botwatch.operators.arrival import arrival_features_of, snapshot_from_features
 from botwatch.sources import kafka as K
 from botwatch.sources.json_lines import scan_lines
-from botwatch.sources.landing import read_landed_lines, read_landed_text
+from botwatch.sources.landing import number_lines, read_landed_parts, read_landed_text
 from botwatch.streaming import detector as SD
 from botwatch.streaming.offsets import RecordStore
 from botwatch.streaming.sinks import AlertFeedSink, BlocklistSink, CompleteTable, DeliverOnce, UpsertTable
@@ -93,7 +93,7 @@ def start_detector(
 ) -> tuple[StreamingQuery, DetectionSinks]:
     """Run the detector over a streaming event DataFrame into :class:`DetectionSinks`."""
     sinks = DetectionSinks(paths, profile, mode, name, clock, events.sparkSession)
-    q = SD.start(SD.detections_stream(events, profile), sinks, paths.checkpoint, mode, SD.trigger_of(profile, run_once), name)
+    q = SD.start(SD.detections_stream(events, profile, mode=mode), sinks, paths.checkpoint, mode, SD.trigger_of(profile, run_once), name)
     return q, sinks
 
 
@@ -119,13 +119,16 @@ def kafka_job(records: DataFrame, paths: JobPaths, run_once: bool = False, clock
 def ingest_files(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Turn newly landed files into typed events, each file exactly once.
 
-    The file source records every file it has taken in the checkpoint, and
-    the Parquet sink commits each batch in its own log, so a restart reads
-    only new files and never duplicates output.
+    The file source records every file it has taken in the checkpoint, and a
+    batch is stored once, so a restart reads only new files and never
+    duplicates output.  ``BatchFolders(out_dir).read_all`` reads the events.
     """
-    events = scan_lines(read_landed_lines(spark, landing_dir, stream=True))
-    w = events.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-    return w.trigger(availableNow=True).start()
+    store = DeliverOnce(out_dir)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        store(scan_lines(number_lines(batch)), batch_id)
+
+    return SD.start(read_landed_parts(spark, landing_dir), sink, checkpoint, "append")
 
 
 def consume_records(records: DataFrame, root: str, checkpoint: str) -> tuple[StreamingQuery, RecordStore]:

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from botwatch.config import STRUCTURED
 from botwatch.operators.detect import detect_bots
+from botwatch.operators.windows import flatten_window, paned_features, window_features
 from botwatch.sources.json_lines import scan_lines
-from botwatch.sources.landing import land_events, land_lines, read_landed_events
+from botwatch.sources.landing import land_events, land_lines, read_landed_events, read_landed_lines
 from botwatch.streaming import jobs as J
-from botwatch.streaming.detector import run_to_end
+from botwatch.streaming.detector import run_to_end, start
+from botwatch.streaming.sinks import DeliverOnce
+from botwatch.streaming.store import BatchFolders
 
 
 def test_complete_mode_with_restart_equals_batch(spark, tiny):
@@ -42,14 +45,13 @@ def test_file_ingest_restarts_read_each_file_once(spark, tiny):
         run_to_end(J.ingest_files(spark, f"{work}/landing", f"{work}/out", f"{work}/ck"))
         # a second run with nothing new adds nothing
         run_to_end(J.ingest_files(spark, f"{work}/landing", f"{work}/out", f"{work}/ck"))
-    got = spark.read.parquet(f"{work}/out")
+    got = BatchFolders(f"{work}/out").read_all(spark)
     want = scan_lines(lines.select("file_name", "line_no", "value"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_update_mode_job_writes_results_alerts_and_blocklist(spark):
     from botwatch.operators.minutes import changed_groups, of_log
-    from botwatch.streaming.store import BatchFolders
     from tests.test_watermark import SCHEMA, small_stream
 
     df = spark.createDataFrame(small_stream(), SCHEMA)
@@ -67,3 +69,50 @@ def test_update_mode_job_writes_results_alerts_and_blocklist(spark):
     alerts = BatchFolders(paths.alerts).read_all(spark)
     assert alerts.count() >= want.count()
     assert {r.ip for r in sinks.blocklist.entries(spark).collect()} == {r.ip for r in want.collect()}
+
+
+def same_rows(got, want):
+    return got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_paned_counts_over_a_restart_equal_the_batch_and_keep_all_open_requests(spark, tiny):
+    events = spark.read.parquet(f"{tiny}/click_events.parquet").where("unix_time BETWEEN 0 AND 253402300799")
+    events = events.select("ip", "unix_time", "type", "category_id", "arrival_ts")
+    order = ["cnt", "clicks", "views", "uniqCnt", "ratio"]
+    assert same_rows(
+        flatten_window(paned_features(events, STRUCTURED)).select("start", "end", "ip", *order),
+        flatten_window(window_features(events, STRUCTURED)).select("start", "end", "ip", *order),
+    )
+    work = tempfile.mkdtemp(prefix="run-")
+    middle = events.selectExpr("percentile_approx(unix_time, 0.5)").first()[0]
+    sink = DeliverOnce(f"{work}/out")
+    for part in (events.where(F.col("unix_time") < middle), events.where(F.col("unix_time") >= middle)):
+        land_events(part, f"{work}/landing")
+        stream = read_landed_events(spark, f"{work}/landing", events.schema)
+        run_to_end(start(paned_features(stream, STRUCTURED, watermark_s=300), sink, f"{work}/ck", "append"))
+        # the stored state holds every request of the panes that are still open, once
+        state = spark.read.format("statestore").option("operatorId", 2).load(f"{work}/ck")
+        kept = state.select(F.col("value").cast("struct<cnt: bigint, clicks: bigint, views: bigint>").alias("value")).selectExpr("sum(value.cnt)")
+        newest = part.selectExpr("max(unix_time)").first()[0]
+        still_open = part.where((F.floor(F.col("unix_time") / 60) + 1) * 60 > newest - 300)
+        assert kept.first()[0] == still_open.count() > 0
+    closed = flatten_window(BatchFolders(f"{work}/out").read_all(spark)).select("start", "end", "ip", *order)
+    newest = events.selectExpr("max(unix_time)").first()[0]
+    want = flatten_window(window_features(events, STRUCTURED)).where(F.unix_seconds("end") <= newest - 300)
+    assert closed.count() > 0 and same_rows(closed, want.select("start", "end", "ip", *order))
+
+
+def test_lines_of_a_file_read_in_parts_are_numbered(spark, scratch):
+    lines = spark.range(1, 3001).selectExpr("'big' AS file_name", "id AS line_no", "repeat(cast(id AS string), cast(id % 40 AS int)) AS value")
+    land_lines(lines, scratch)
+    land_lines(spark.createDataFrame([("small", 1, ""), ("small", 2, "one\rtwo")], lines.schema), scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        got = read_landed_lines(spark, scratch)
+        assert got.rdd.getNumPartitions() > 1
+        assert {(r.file_name, r.line_no, r.value) for r in got.collect()} == {
+            *((r.file_name, r.line_no, r.value) for r in lines.collect()), ("small", 1, ""), ("small", 2, "one\rtwo"),
+        }
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
