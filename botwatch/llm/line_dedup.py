@@ -15,8 +15,10 @@ from botwatch.llm.tables import stored
 WIDTH = 5
 #: Eleven bands of four minima: two lines with a similarity of 0.8 share one in 99.7 of 100 cases, with 0.9 nearly always.
 BANDS, ROWS = 11, 4
-#: Minima of which a sketch keeps two bits each.
-SKETCHED = 32
+#: Minima whose lowest bits go together into one number of a sketch, four bits each.
+_NIBBLES = 15
+#: Lines of its bucket that every line is compared with at first, besides the least one.
+NEIGHBOURS = 4
 #: Shingles hashed per row, so that a row's least value is taken before it meets the line's.
 _STEP = 4
 _LOW = 0xFFFFFFFF
@@ -51,8 +53,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """``code, sketch, bucket`` for every different line and band.
+def _signatures(lines: DataFrame) -> DataFrame:
+    """``code, sketch, buckets`` for every different line, with one bucket for each band.
 
     Every minimum has a hash function of its own: the shingle's hash times a
     random odd number, modulo 2**32.
@@ -67,20 +69,28 @@ def _buckets(lines: DataFrame) -> DataFrame:
     for i in range(BANDS * ROWS):
         factor = F.lit(factors.getrandbits(31) | 1)
         least.append(F.min(F.least(*((F.col(f"h{k}") * factor).bitwiseAND(F.lit(_LOW)) for k in range(_STEP)))).alias(f"m{i}"))
-    sketch = F.lit(0).cast("long")
-    for i in range(SKETCHED):
-        sketch = sketch.bitwiseOR(F.shiftleft(F.shiftright(f"m{i}", 4).bitwiseAND(F.lit(3)), 2 * i))
+    parts = []
+    for first in range(0, BANDS * ROWS, _NIBBLES):
+        part = F.lit(0).cast("long")
+        for k, i in enumerate(range(first, min(first + _NIBBLES, BANDS * ROWS))):
+            part = part.bitwiseOR(F.shiftleft(F.shiftright(f"m{i}", 4).bitwiseAND(F.lit(15)), 4 * k))
+        parts += [F.lit(f"s{len(parts) // 2}"), part]
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
-    return hashed.groupBy("code").agg(*least).select("code", sketch.alias("sketch"), F.explode(F.array(*bands)).alias("bucket"))
+    return hashed.groupBy("code").agg(*least).select("code", F.named_struct(*parts).alias("sketch"), F.array(*bands).alias("buckets"))
 
 
 def _promising(one: Column, two: Column, percent: int) -> Column:
     """Whether two sketches agree as often as similar lines' do, less five standard deviations."""
-    agree = percent / 100 + (1 - percent / 100) / 4
-    least = math.floor(SKETCHED * agree - 5 * math.sqrt(SKETCHED * agree * (1 - agree)))
-    unlike = one.bitwiseXOR(two)
-    unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1)).bitwiseAND(F.lit(0x5555555555555555))
-    return F.bit_count(unlike) <= SKETCHED - least
+    minima = BANDS * ROWS
+    agree = percent / 100 + (1 - percent / 100) / 16
+    least = math.floor(minima * agree - 5 * math.sqrt(minima * agree * (1 - agree)))
+    differing = F.lit(0)
+    for k in range(math.ceil(minima / _NIBBLES)):
+        unlike = one[f"s{k}"].bitwiseXOR(two[f"s{k}"])
+        unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 1))
+        unlike = unlike.bitwiseOR(F.shiftrightunsigned(unlike, 2)).bitwiseAND(F.lit(0x1111111111111111))
+        differing = differing + F.bit_count(unlike)
+    return differing <= minima - least
 
 
 def _alike(lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -92,32 +102,45 @@ def _alike(lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     others = texts.select(F.col("code").alias("other"), F.col("line").alias("line2"), F.col("size").alias("size2"))
     both = F.size(F.array_intersect(shingles(F.col("line")), shingles(F.col("line2"))))
     alike = (100 + percent) * both >= percent * (F.col("size") + F.col("size2"))
+    # a pair takes far more time than its few bytes suggest, so small tables are spread as well
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "code", "other")
     return stored(pairs.join(texts, "code").join(others, "other").where(alike).select("code", "other"), "line-links")
 
 
-def linked_members(lines: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
+def linked_members(lines: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """``code, other``: links that join all similar lines which share a bucket.
 
-    First every line is compared with the least of its bucket.  Then lines of
-    a bucket that are not in one group by now are compared with each other.
-    A large group of similar lines so costs one comparison per line, and no
-    line leaves its bucket before it has met all others that it may join.
+    First every line is compared with the least of its bucket and with the
+    ``NEIGHBOURS`` lines before it, in order of their hashes.  Then lines of a
+    bucket that are not in one group by now are compared with each other.  A
+    large group of similar lines so costs a few comparisons per line, even
+    where many of its pairs fall short, and no line leaves its bucket before
+    it has met all others that it may join.
     """
-    bucket = Window.partitionBy("bucket")
+    by_code = Window.partitionBy("bucket").orderBy("code")
     members = stored(
-        buckets.withColumn("hub", F.min(F.struct("code", "sketch")).over(bucket))
-        .withColumn("last", F.max("code").over(bucket))
-        .where("hub.code < last")
-        .select("bucket", "code", "sketch", "hub"),
+        signatures.select("code", F.explode("buckets").alias("bucket"))
+        .select(
+            "*",
+            F.first("code").over(by_code).alias("hub"),
+            F.lead("code").over(by_code).alias("after"),
+            *(F.lag("code", k).over(by_code).alias(f"before{k}") for k in range(1, NEIGHBOURS + 1)),
+        )
+        .where("after IS NOT NULL OR before1 IS NOT NULL"),
         "line-members",
     )
-    near = members.where("code > hub.code").where(_promising(F.col("sketch"), F.col("hub.sketch"), percent))
-    first = _alike(lines, near.select("code", F.col("hub.code").alias("other")), percent)
+    # sketches are larger than codes, so only lines that share a bucket are given theirs
+    sketches = signatures.select("code", "sketch")
+    met = F.array_compact(F.array("hub", *(f"before{k}" for k in range(1, NEIGHBOURS + 1))))
+    near = members.where("before1 IS NOT NULL").select("code", F.explode(met).alias("other")).where("code != other").distinct()
+    near = near.join(sketches, "code").join(sketches.select(F.col("code").alias("other"), F.col("sketch").alias("sketch2")), "other")
+    near = near.where(_promising(F.col("sketch"), F.col("sketch2"), percent))
+    first = _alike(lines, near.select("code", "other"), percent)
     groups = components(first, "code", "other").withColumnRenamed("node", "code")
-    grouped = members.select("bucket", "code", "sketch").join(groups, "code", "left").withColumn("component", F.coalesce("component", "code"))
+    grouped = members.select("bucket", "code").join(groups, "code", "left").withColumn("component", F.coalesce("component", "code"))
     sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"))
     mixed = sizes.groupBy("bucket").agg(F.max_by("component", "size").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    left = stored(grouped.join(mixed.select("bucket", "main"), "bucket"), "line-members")
+    left = stored(grouped.join(mixed.select("bucket", "main"), "bucket").join(sketches, "code"), "line-members")
     a, b = left.where("component != main").alias("a"), left.alias("b")
     apart = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
     rest = a.join(b, apart & _promising(F.col("a.sketch"), F.col("b.sketch"), percent))
@@ -126,7 +149,7 @@ def linked_members(lines: DataFrame, buckets: DataFrame, percent: int) -> DataFr
 
 def similar_lines(lines: DataFrame, percent: int) -> DataFrame:
     """``code, other``: links between different lines whose shingle sets share ``percent`` of their union."""
-    return linked_members(lines, _buckets(lines), percent)
+    return linked_members(lines, stored(_signatures(lines), "line-signatures"), percent)
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,7 +160,8 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_i
     line kept is the first of the group by key and place.  Adds ``n_lines`` and
     ``n_removed``, both counting lines with a word; lines without one stay.
     All rows stay, a text may become empty, and a null text stays null.  Keys
-    must be distinct; an empty table gives no rows.
+    must be distinct; an empty table gives no rows.  Columns that are already
+    called ``n_lines`` or ``n_removed`` are replaced, all others stay.
     """
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     lines = _lines(source)
@@ -151,15 +175,15 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_i
         .where(F.struct("id", "at") != F.col("first"))
         .groupBy("id")
         .agg(F.collect_list("at").alias("gone"))
-        .withColumnRenamed("id", "__id")
     )
-    parts = F.split(F.col(text), "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("gone"))
-    joined = docs.join(removed, docs[key] == removed["__id"], "left").withColumn("__lines", parts)
-    kept = F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(F.transform(places, lambda i: F.get("__lines", i)), "\n"))
-    counted = F.size(F.filter("__lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+    rows = docs.select(F.struct("*").alias("row"), F.split(F.col(text), "\n").alias("lines"))
+    joined = rows.join(removed, F.col("row")[key] == F.col("id"), "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    whole = F.col("row")[text]
+    kept = F.when(F.col("gone").isNull(), whole).otherwise(F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n"))
+    counted = F.size(F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
     return joined.select(
-        *(kept.alias(c) if c == text else docs[c] for c in docs.columns),
+        *((kept if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")),
         F.greatest(counted, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
     )
