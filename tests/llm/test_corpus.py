@@ -181,6 +181,17 @@ def test_mixing(docs, rows, empty):
     assert mixing.mixed_counts(empty).count() == 0
 
 
+def test_rare_words_have_classes(spark, monkeypatch):
+    """A word outside the frequent ones is likelier where words like it stood."""
+    monkeypatch.setattr(language_model, "FREQUENT", 20)
+    rows = [(i, f"the noun{i % 40} will verb{i % 40}") for i in range(400)]
+    rows += [(1000, "the noun7"), (1001, "the verb7"), (1003, "the noun9 will noun9"), (1004, "the noun9 will verb9")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(table, F.col("doc_id") < 1000).collect()}
+    assert score[1000] > score[1001] + 1
+    assert score[1004] > score[1003] + 1
+
+
 def test_language_model(docs, rows, empty):
     tokens = {i: [*WORD.findall((t or "").lower()), None] for i, t, *_ in rows}
     counts = collections.Counter(t for i, v in tokens.items() if i % 5 for t in v)
