@@ -16,8 +16,8 @@ def late_events(events: DataFrame, delay_s: int = 300, arrival_col: str = "arriv
     row, so a table with one row per minute rules out nearly all rows.  Only for
     the few that are left is the exact figure put together: from earlier minutes,
     from earlier seconds of the minute, and from earlier arrivals of the second.
-    The last come as one maximum per microsecond, so even a second that holds
-    much of the log is a table of bounded size.
+    For the last it is enough to know when each event time first arrived, which
+    is one row per second of the log's time, however many requests it has.
     """
     rows = events.where(valid_epoch("unix_time")).select(
         "ip", "unix_time", "type", "category_id", arrival_col, F.unix_micros(arrival_col).alias("_us")
@@ -34,8 +34,9 @@ def late_events(events: DataFrame, delay_s: int = 300, arrival_col: str = "arriv
     within = Window.partitionBy("_minute").orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
     seconds = seconds.withColumn("_sooner", F.max("_most").over(within)).drop("_most")
 
-    candidates = rows.join(minutes, "_minute").where(F.col("unix_time") < F.col("_bound") - delay_s).drop("_bound")
-    marks = rows.join(candidates.select("_second").distinct(), "_second", "left_semi").groupBy("_second", "_us").agg(F.max("unix_time").alias("_mark"))
+    candidates = rows.join(F.broadcast(minutes), "_minute").where(F.col("unix_time") < F.col("_bound") - delay_s).drop("_bound")
+    marks = rows.groupBy(F.col("unix_time").alias("_mark")).agg(F.min("_us").alias("_us"))
+    marks = marks.withColumn("_second", F.floor(F.col("_us") / 1_000_000))
     both = candidates.join(seconds, ["_minute", "_second"]).unionByName(marks, allowMissingColumns=True)
     before = Window.partitionBy("_second").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
     seen = both.withColumn("_seen", F.greatest("_earlier", "_sooner", F.max("_mark").over(before)))
