@@ -2,9 +2,10 @@
 
 A window is ``[start, start + window_s)`` with ``start`` a multiple of
 ``slide_s`` (epoch aligned), so each row joins ``window_s / slide_s``
-windows.  Spark's ``window()`` expands rows in the map stage; the feature
-aggregates then combine partially before each shuffle, so a hot address
-sends one partial row per window, category and task, not one per request.
+windows.  Spark's ``window()`` expands rows in the map stage.  They are then
+dealt out once, by window and address, and every count is made where they
+arrive: most addresses send few requests per window, so partial counts before
+the shuffle would cost memory and save nothing.  A hot address is split by window.
 """
 
 from __future__ import annotations
@@ -92,9 +93,10 @@ def grouped_features(
 
     On a batch DataFrame this is two hash aggregates: first per (keys,
     category), then per keys, where uniqCnt is the number of non-null
-    categories.  Both combine map-side before their shuffle, keep to
-    code-generated hash aggregation (``collect_set`` falls back to sorting
-    once a task holds many groups), and split a hot address by category.
+    categories.  Both keep to code-generated hash aggregation (``collect_set``
+    falls back to sorting once a task holds many groups).  Rows already dealt
+    out by keys stay where they are; others are combined before each shuffle,
+    and a hot key is split by category.
     A streaming DataFrame gets the one-pass form of :func:`feature_aggs`.
     """
     extra = extra or {}
@@ -119,6 +121,15 @@ def grouped_features(
     return with_ratio(second)
 
 
+def deal(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt out by keys over all shuffle partitions.
+
+    Click rows take few bytes in a shuffle and many more in an aggregate, so
+    partitions must not be merged by their size in bytes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def window_features(
     events: DataFrame,
     profile: RuleProfile,
@@ -130,7 +141,13 @@ def window_features(
 
     ``ip`` is grouped as exact text; a null ip is a group of its own.
     """
-    return grouped_features(windowed(events, profile, arrival_col, watermark_s), ["window", "ip"], profile, extra)
+    rows = windowed(events, profile, arrival_col, watermark_s)
+    if events.isStreaming:
+        return grouped_features(rows, ["window", "ip"], profile, extra)
+    dealt = deal(rows.withColumn("_start", F.col("window.start")).drop("window"), "_start", "ip")
+    features = grouped_features(dealt, ["_start", "ip"], profile, extra)
+    window = F.struct(F.col("_start").alias("start"), plus_seconds(F.col("_start"), profile.window_s).alias("end"))
+    return features.select(window.alias("window"), *(c for c in features.columns if c != "_start"))
 
 
 def paned_features(events: DataFrame, profile: RuleProfile, arrival_col: str = "arrival_ts", watermark_s: int | None = None) -> DataFrame:
