@@ -7,8 +7,9 @@ watermark of the row's minute.  :func:`advance` applies this rule to any number
 of minutes at once and continues from the counts that earlier calls left open,
 so the result does not depend on how the minutes are dealt over calls.
 
-Rows are counted per window, address, minute and category before anything else,
-with partial counts in the tasks, so a busy address is never one task's rows.
+Rows are dealt out once, by window and address, and counted there per minute and
+category.  Only what can matter later is kept of these counts: groups with enough
+requests to be flagged, windows that may still grow, and late rows.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.config import STRUCTURED, RuleProfile
+from botwatch.functions.ratio import is_label
 from botwatch.functions.timecols import valid_epoch
 from botwatch.operators.detect import DETECTION_COLUMNS
 from botwatch.operators.rules import bot_rule, category_rule, rate_rule
-from botwatch.operators.windows import feature_aggs, windowed, with_epoch_bounds, with_ratio
+from botwatch.operators.windows import deal, windowed, with_epoch_bounds, with_ratio
 
 COUNTS = ["cnt", "clicks", "views"]
 #: Counts of windows that may still grow.
@@ -58,30 +60,49 @@ def minute_maxima(events: DataFrame) -> DataFrame:
     return events.groupBy("minute").agg(F.max(F.when(valid_epoch("unix_time"), F.col("unix_time"))).alias("latest"))
 
 
-def count_minutes(events: DataFrame, maxima: DataFrame, latest: int | None, profile: RuleProfile) -> DataFrame:
+def _done(latest: int | None, profile: RuleProfile) -> Column:
+    """Whether a window can't grow any more once ``latest`` was seen."""
+    return F.lit(False) if latest is None else _end(profile) <= latest - (profile.watermark_s or 0)
+
+
+def count_minutes(
+    events: DataFrame, maxima: DataFrame, open_counts: DataFrame, earlier: int | None, latest: int | None, profile: RuleProfile
+) -> DataFrame:
     """Counts per window, address, minute and category, and whether they come in time (``counts``).
 
-    ``latest`` is the greatest event time of all minutes before these.
+    The open counts of earlier minutes are among them, as minute -1.  Groups of
+    closed windows with too few requests to be flagged are left out.
+    ``earlier`` is the greatest event time of all minutes before these, and
+    ``latest`` that of all minutes so far, these included.
     """
     before = F.max("latest").over(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))  # one row per minute
-    seen = F.greatest(before, F.lit(latest).cast("long"))
+    seen = F.greatest(before, F.lit(earlier).cast("long"))
     watermarks = maxima.select("minute", (seen - F.lit(profile.watermark_s or 0)).alias("watermark"))
-    aggs = feature_aggs(profile)
-    keys = [F.col("window.start").alias("start"), "ip", "minute", "category_id"]
-    counts = windowed(events, profile).groupBy(*keys).agg(*(aggs[c].alias(c) for c in COUNTS))
+    ones = windowed(events, profile).select(
+        F.col("window.start").alias("start"),
+        "ip",
+        "minute",
+        "category_id",
+        F.lit(1).cast("long").alias("cnt"),
+        *(is_label("type", label).cast("long").alias(c) for c, label in (("clicks", profile.click_label), ("views", profile.view_label))),
+    )
+    every = deal(ones.unionByName(open_counts.withColumn("minute", F.lit(-1).cast("long"))), "start", "ip")
+    counts = every.groupBy("start", "ip", "minute", "category_id").agg(*(F.sum(c).alias(c) for c in COUNTS))
     late = _end(profile) <= F.col("watermark")
-    return counts.join(watermarks, "minute").withColumn("counts", ~F.coalesce(late, F.lit(False))).drop("watermark")
+    counts = counts.join(F.broadcast(watermarks), "minute", "left").withColumn("counts", ~F.coalesce(late, F.lit(False))).drop("watermark")
+    in_time = F.sum(F.when(F.col("counts"), F.col("cnt"))).over(Window.partitionBy("start", "ip"))
+    kept = (F.col("in_time") > profile.threshold_count) | ~F.col("counts") | ~_done(latest, profile)
+    return counts.withColumn("in_time", in_time).where(kept).drop("in_time")
 
 
-def advance(counts: DataFrame, open_counts: DataFrame, latest: int | None, profile: RuleProfile = STRUCTURED) -> Progress:
-    """Continue from the open counts with those of some later minutes.
+def advance(counts: DataFrame, latest: int | None, profile: RuleProfile = STRUCTURED) -> Progress:
+    """What the counts of some minutes, and those left open before them, lead to.
 
     ``counts`` comes from :func:`count_minutes` and is read several times;
     ``latest`` is the greatest event time of all minutes so far, these included.
     """
     sums = [F.sum(c).alias(c) for c in COUNTS]
-    every = counts.where("counts").drop("counts").unionByName(open_counts.withColumn("minute", F.lit(-1).cast("long")))
-    done = F.lit(False) if latest is None else _end(profile) <= latest - (profile.watermark_s or 0)
+    every, done = counts.where("counts").drop("counts"), _done(latest, profile)
     per_category = every.groupBy("start", "ip", "category_id").agg(*sums)
     groups = per_category.groupBy("start", "ip").agg(*sums, F.count("category_id").cast("int").alias("uniqCnt"))
     busy = with_ratio(groups).where(rate_rule(profile) & category_rule(profile))
@@ -109,8 +130,9 @@ def of_log(events: DataFrame, profile: RuleProfile = STRUCTURED, arrival: str =
     """What all minutes of a stored log lead to, taken at once."""
     rows = events.withColumn("minute", minute_of(arrival, profile))
     maxima = minute_maxima(rows)
+    latest = maxima.agg(F.max("latest")).first()[0]
     nothing = events.sparkSession.createDataFrame([], OPEN_SCHEMA)
-    return advance(count_minutes(rows, maxima, None, profile), nothing, maxima.agg(F.max("latest")).first()[0], profile)
+    return advance(count_minutes(rows, maxima, nothing, None, latest, profile), latest, profile)
 
 
 def changed_groups(progress: Progress) -> DataFrame:

@@ -54,8 +54,8 @@ class MinuteDetector:
     def _after(self, rows: DataFrame, maxima: DataFrame, state: _State) -> tuple[DataFrame, Progress, int | None]:
         """The counts of some whole minutes, what they lead to, and the greatest event time so far."""
         latest = maxima.agg(F.greatest(F.max("latest"), F.lit(state.latest).cast("long"))).first()[0]
-        counts = count_minutes(rows, maxima, state.latest, self.profile)
-        return counts, advance(counts, state.open, latest, self.profile), latest
+        counts = count_minutes(rows, maxima, state.open, state.latest, latest, self.profile).persist()  # every result is made from these
+        return counts, advance(counts, latest, self.profile), latest
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -71,7 +71,7 @@ class MinuteDetector:
         newest = F.lit(maxima.agg(F.max("minute")).first()[0])
         over = F.col("minute") < newest
         counts, progress, latest = self._after(rows.where(over), maxima.where(over), state)
-        made = [maxima, counts.persist(), progress.busy.persist()]  # every table is made from these
+        made = [maxima, counts, progress.busy.persist()]
         try:
             kept = {
                 "open": progress.open,
