@@ -17,6 +17,7 @@ from botwatch.functions.ratio import is_label, safe_ratio
 from botwatch.functions.text import trim_ws
 from botwatch.functions.timecols import valid_epoch
 from botwatch.operators.blocklist import entry_timeline
+from botwatch.operators.windows import deal
 
 HOUR_S = 3600
 
@@ -81,8 +82,8 @@ def human_requests(events: DataFrame, detections: DataFrame, profile: RuleProfil
     step_s = gcd(profile.window_s, profile.slide_s)
     steps = F.sequence(F.floor(F.col("utime_start") / step_s), F.floor(F.col("utime_end") / step_s) - 1)
     flagged = detections.select(trim_ws("ip").alias("address"), F.explode(steps).alias("step")).where(F.length("address") > 0).distinct()
-    placed = events.where(valid_epoch("unix_time")).distinct()
-    placed = placed.withColumn("address", trim_ws("ip")).withColumn("step", F.floor(F.col("unix_time") / step_s))
+    placed = events.where(valid_epoch("unix_time")).withColumn("address", trim_ws("ip")).withColumn("step", F.floor(F.col("unix_time") / step_s))
+    placed = deal(placed, "address", "step").distinct()  # equal rows and the join meet in the same shuffle
     day = F.date_from_unix_date(F.floor(F.col("unix_time") / 86400).cast("int"))
     return placed.join(flagged, ["address", "step"], "left_anti").select(*events.columns, day.alias("event_date"))
 
