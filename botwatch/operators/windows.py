@@ -2,10 +2,11 @@
 
 A window is ``[start, start + window_s)`` with ``start`` a multiple of
 ``slide_s`` (epoch aligned), so each row joins ``window_s / slide_s``
-windows.  Spark's ``window()`` expands rows in the map stage.  They are then
-dealt out once, by window and address, and every count is made where they
-arrive: most addresses send few requests per window, so partial counts before
-the shuffle would cost memory and save nothing.  A hot address is split by window.
+windows.  In batch plans rows are dealt out once, by address and a block of
+neighbouring windows, and only expanded to windows where they arrive.  Every
+count is made there too: most addresses send few requests per window, so partial
+counts before the shuffle would cost memory and save nothing.  A hot address is
+split by block.
 """
 
 from __future__ import annotations
@@ -19,6 +20,11 @@ from botwatch.config import RuleProfile
 from botwatch.functions.ratio import is_label, safe_ratio
 from botwatch.functions.timecols import epoch_to_timestamp, plus_seconds, valid_epoch
 
+#: Windows that start in one block, for each window that a request lies in.
+BLOCK_WINDOWS = 8
+#: Requests that one task counts without running out of memory.
+TASK_ROWS = 500_000
+
 
 def add_event_time(df: DataFrame, seconds_col: str = "unix_time", out: str = "tstamp") -> DataFrame:
     """Add ``out``, the instant of epoch seconds ``seconds_col`` (null when invalid)."""
@@ -121,13 +127,43 @@ def grouped_features(
     return with_ratio(second)
 
 
-def deal(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows dealt out by keys over all shuffle partitions.
+def deal(rows: DataFrame, *keys: str, count: int = 0) -> DataFrame:
+    """Rows dealt out by keys over all shuffle partitions, or over more when there are ``count`` rows.
 
     Click rows take few bytes in a shuffle and many more in an aggregate, so
     partitions must not be merged by their size in bytes.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // TASK_ROWS), *keys)
+
+
+def window_starts(df: DataFrame, profile: RuleProfile, arrival_col: str = "arrival_ts") -> DataFrame:
+    """Add ``_first`` and ``_last``, the starts in epoch seconds of the windows that hold a row; rows in none are left out.
+
+    The profile's clock decides as in :func:`windowed`.
+    """
+    if profile.time_basis == "event":
+        df, at = df.where(valid_epoch("unix_time")), F.col("unix_time")
+    else:
+        df, at = df.where(F.col(arrival_col).isNotNull()), F.unix_seconds(arrival_col)
+    too_early = at - profile.window_s
+    first = too_early - F.pmod(too_early, F.lit(profile.slide_s)) + profile.slide_s
+    placed = df.withColumns({"_first": first, "_last": at - F.pmod(at, F.lit(profile.slide_s))})
+    return placed.where("_first <= _last") if profile.slide_s > profile.window_s else placed
+
+
+def dealt_windows(rows: DataFrame, profile: RuleProfile, count: int = 0) -> DataFrame:
+    """One row per window of :func:`window_starts`, all of a window and address in one task, after a single shuffle.
+
+    Adds ``_start`` in epoch seconds and ``_block``.  Aggregates and window
+    functions whose keys hold ``_block`` and ``ip`` need no other shuffle.
+    A row is sent once for every block that its windows lie in, mostly one.
+    """
+    block_s = profile.slide_s * BLOCK_WINDOWS * math.ceil(profile.window_s / profile.slide_s)
+    first, last = (F.col(c) - F.pmod(F.col(c), F.lit(block_s)) for c in ("_first", "_last"))
+    blocks = F.when(first == last, F.array(first)).otherwise(F.sequence(first, last, F.lit(block_s).cast("long")))
+    dealt = deal(rows.withColumn("_block", F.explode(blocks)), "_block", "ip", count=count)
+    here = F.greatest("_first", "_block"), F.least("_last", F.col("_block") + (block_s - profile.slide_s))
+    return dealt.withColumn("_start", F.explode(F.sequence(*here, F.lit(profile.slide_s).cast("long")))).drop("_first", "_last")
 
 
 def window_features(
@@ -141,13 +177,11 @@ def window_features(
 
     ``ip`` is grouped as exact text; a null ip is a group of its own.
     """
-    rows = windowed(events, profile, arrival_col, watermark_s)
     if events.isStreaming:
-        return grouped_features(rows, ["window", "ip"], profile, extra)
-    dealt = deal(rows.withColumn("_start", F.col("window.start")).drop("window"), "_start", "ip")
-    features = grouped_features(dealt, ["_start", "ip"], profile, extra)
-    window = F.struct(F.col("_start").alias("start"), plus_seconds(F.col("_start"), profile.window_s).alias("end"))
-    return features.select(window.alias("window"), *(c for c in features.columns if c != "_start"))
+        return grouped_features(windowed(events, profile, arrival_col, watermark_s), ["window", "ip"], profile, extra)
+    features = grouped_features(dealt_windows(window_starts(events, profile, arrival_col), profile), ["_block", "_start", "ip"], profile, extra)
+    window = F.struct(F.timestamp_seconds("_start").alias("start"), F.timestamp_seconds(F.col("_start") + profile.window_s).alias("end"))
+    return features.select(window.alias("window"), *(c for c in features.columns if c not in ("_block", "_start")))
 
 
 def paned_features(events: DataFrame, profile: RuleProfile, arrival_col: str = "arrival_ts", watermark_s: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from botwatch.operators.detect import detect_bots, features_flat
 from botwatch.operators.late import late_events
 from botwatch.operators.minutes import OPEN_SCHEMA, count_minutes, minute_maxima, minute_of
 from botwatch.operators.traffic import human_requests
+from botwatch.operators.windows import dealt_windows, window_starts
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,13 @@ def test_window_features_shuffle_requests_once(clicks):
     assert shuffles(features_flat(clicks)) == 1
 
 
+def test_requests_are_expanded_to_windows_after_the_shuffle(clicks):
+    assert "Expand" not in plan(features_flat(clicks))
+    sent = dealt_windows(window_starts(clicks, STRUCTURED), STRUCTURED)
+    assert sent.count() == 2 * clicks.count()
+    assert sent.groupBy("_start", "ip").agg(F.countDistinct("_block").alias("blocks")).where("blocks > 1").count() == 0
+
+
 def test_minute_counts_shuffle_requests_once(spark, clicks):
     rows = clicks.withColumn("minute", minute_of("arrival_ts", STRUCTURED))
     maxima = minute_maxima(rows).localCheckpoint()
