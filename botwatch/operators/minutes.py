@@ -7,9 +7,10 @@ watermark of the row's minute.  :func:`advance` applies this rule to any number
 of minutes at once and continues from the counts that earlier calls left open,
 so the result does not depend on how the minutes are dealt over calls.
 
-Rows are dealt out once, by window and address, and counted there per minute and
-category.  Only what can matter later is kept of these counts: groups with enough
-requests to be flagged, windows that may still grow, and late rows.
+Rows are dealt out once, by address and block of windows, and everything is
+counted there.  Only totals that can matter are kept: those of groups with enough
+requests to be flagged, and of late rows.  Counts per category are kept only for
+windows that may still grow.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from botwatch.config import STRUCTURED, RuleProfile
 from botwatch.functions.ratio import is_label
 from botwatch.functions.timecols import valid_epoch
 from botwatch.operators.detect import DETECTION_COLUMNS
-from botwatch.operators.rules import bot_rule, category_rule, rate_rule
-from botwatch.operators.windows import deal, windowed, with_epoch_bounds, with_ratio
+from botwatch.operators.rules import bot_rule
+from botwatch.operators.windows import dealt_windows, window_starts, with_epoch_bounds, with_ratio
 
 COUNTS = ["cnt", "clicks", "views"]
 #: Counts of windows that may still grow.
@@ -35,19 +36,9 @@ OPEN_SCHEMA = "start timestamp, ip string, category_id int, cnt long, clicks lon
 class Progress:
     """What some minutes of the stream lead to; all tables hold ``start``, ``end`` and ``ip`` of a window's group."""
 
-    busy: DataFrame  # the few groups with enough requests and categories to be flagged; alerts and closed are made from it
     alerts: DataFrame  # with minute: flagged groups that gained rows in the minute, by all rows counted so far
     closed: DataFrame  # groups of windows that can't grow any more, flagged by all rows they counted
     dropped: DataFrame  # how many rows came too late for the group
-    open: DataFrame  # counts per category of windows that may still grow
-
-
-def _end(profile: RuleProfile) -> Column:
-    return F.unix_seconds("start") + profile.window_s
-
-
-def _with_end(groups: DataFrame, profile: RuleProfile) -> DataFrame:
-    return groups.withColumn("end", F.timestamp_seconds(_end(profile)))
 
 
 def minute_of(arrival: str, profile: RuleProfile) -> Column:
@@ -56,73 +47,89 @@ def minute_of(arrival: str, profile: RuleProfile) -> Column:
 
 
 def minute_maxima(events: DataFrame) -> DataFrame:
-    """Per minute: ``latest``, its greatest valid event time, null when it has none."""
-    return events.groupBy("minute").agg(F.max(F.when(valid_epoch("unix_time"), F.col("unix_time"))).alias("latest"))
-
+    """Per minute: ``latest``, its greatest valid event time, null when it has none, and ``rows``, how many came."""
+    latest = F.max(F.when(valid_epoch("unix_time"), F.col("unix_time")))
+    return events.groupBy("minute").agg(latest.alias("latest"), F.count(F.lit(1)).alias("rows"))
 
-def _done(latest: int | None, profile: RuleProfile) -> Column:
-    """Whether a window can't grow any more once ``latest`` was seen."""
-    return F.lit(False) if latest is None else _end(profile) <= latest - (profile.watermark_s or 0)
 
+def _closing(latest: int | None, profile: RuleProfile) -> int:
+    """Windows that start at this second or before can't grow any more once ``latest`` was seen."""
+    return -profile.window_s - 1 if latest is None else latest - (profile.watermark_s or 0) - profile.window_s
 
-def count_minutes(
-    events: DataFrame, maxima: DataFrame, open_counts: DataFrame, earlier: int | None, latest: int | None, profile: RuleProfile
-) -> DataFrame:
-    """Counts per window, address, minute and category, and whether they come in time (``counts``).
 
-    The open counts of earlier minutes are among them, as minute -1.  Groups of
-    closed windows with too few requests to be flagged are left out.
-    ``earlier`` is the greatest event time of all minutes before these, and
-    ``latest`` that of all minutes so far, these included.
-    """
+def _category_counts(events: DataFrame, maxima: DataFrame, open_counts: DataFrame, earlier: int | None, profile: RuleProfile, count: int = 0) -> DataFrame:
+    """Counts per window, address, minute and category, and whether they come in time (``counts``)."""
     before = F.max("latest").over(Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1))  # one row per minute
     seen = F.greatest(before, F.lit(earlier).cast("long"))
     watermarks = maxima.select("minute", (seen - F.lit(profile.watermark_s or 0)).alias("watermark"))
-    ones = windowed(events, profile).select(
-        F.col("window.start").alias("start"),
-        "ip",
-        "minute",
-        "category_id",
+    bounds = ["_first", "_last", "ip", "minute", "category_id"]
+    ones = window_starts(events, profile).select(
+        *bounds,
         F.lit(1).cast("long").alias("cnt"),
         *(is_label("type", label).cast("long").alias(c) for c, label in (("clicks", profile.click_label), ("views", profile.view_label))),
     )
-    every = deal(ones.unionByName(open_counts.withColumn("minute", F.lit(-1).cast("long"))), "start", "ip")
-    counts = every.groupBy("start", "ip", "minute", "category_id").agg(*(F.sum(c).alias(c) for c in COUNTS))
-    late = _end(profile) <= F.col("watermark")
-    counts = counts.join(F.broadcast(watermarks), "minute", "left").withColumn("counts", ~F.coalesce(late, F.lit(False))).drop("watermark")
-    in_time = F.sum(F.when(F.col("counts"), F.col("cnt"))).over(Window.partitionBy("start", "ip"))
-    kept = (F.col("in_time") > profile.threshold_count) | ~F.col("counts") | ~_done(latest, profile)
-    return counts.withColumn("in_time", in_time).where(kept).drop("in_time")
-
+    start = F.unix_seconds("start")
+    carried = open_counts.select(start.alias("_first"), start.alias("_last"), "ip", F.lit(-1).cast("long").alias("minute"), "category_id", *COUNTS)
+    every = dealt_windows(ones.union(carried), profile, count)
+    counts = every.groupBy("_block", "_start", "ip", "minute", "category_id").agg(*(F.sum(c).alias(c) for c in COUNTS))
+    late = F.col("_start") + profile.window_s <= F.col("watermark")
+    return counts.join(F.broadcast(watermarks), "minute", "left").withColumn("counts", ~F.coalesce(late, F.lit(False))).drop("watermark")
 
-def advance(counts: DataFrame, latest: int | None, profile: RuleProfile = STRUCTURED) -> Progress:
-    """What the counts of some minutes, and those left open before them, lead to.
 
-    ``counts`` comes from :func:`count_minutes` and is read several times;
-    ``latest`` is the greatest event time of all minutes so far, these included.
+def count_minutes(
+    events: DataFrame, maxima: DataFrame, open_counts: DataFrame, earlier: int | None, latest: int | None, profile: RuleProfile, count: int = 0
+) -> DataFrame:
+    """Per window, address and minute: cnt, clicks, views and uniqCnt of all rows of the group up to then.
+
+    Rows that come too late are added up apart from the others (``counts`` is
+    false).  ``last`` marks the group's last minute, and ``closed`` a window that
+    can't grow any more.  The open counts of earlier minutes are among them, as
+    minute -1.  Groups with too few requests to be flagged are left out unless
+    their rows came late.  ``earlier`` is the greatest event time of all minutes
+    before these, ``latest`` that of all minutes so far, these included, and
+    ``count`` the number of events if known.
     """
-    sums = [F.sum(c).alias(c) for c in COUNTS]
-    every, done = counts.where("counts").drop("counts"), _done(latest, profile)
-    per_category = every.groupBy("start", "ip", "category_id").agg(*sums)
-    groups = per_category.groupBy("start", "ip").agg(*sums, F.count("category_id").cast("int").alias("uniqCnt"))
-    busy = with_ratio(groups).where(rate_rule(profile) & category_rule(profile))
-
+    # The hash comes first because whole numbers sort much faster than addresses.
+    group = ["_group", "_start", "ip", "_block", "counts"]
+    counts = _category_counts(events, maxima, open_counts, earlier, profile, count).withColumn("_group", F.xxhash64("_start", "ip"))
     # A category adds to the distinct count in the minute where the group first saw it.
-    first = F.row_number().over(Window.partitionBy("start", "ip", "category_id").orderBy("minute")) == 1
-    wanted = busy.select(F.col("start").alias("_start"), F.col("ip").alias("_ip"))
-    same = (F.col("start") == F.col("_start")) & F.col("ip").eqNullSafe(F.col("_ip"))
-    steps = every.join(wanted, same, "left_semi").withColumn("first", first & F.col("category_id").isNotNull())
-    steps = steps.groupBy("start", "ip", "minute").agg(*sums, F.count_if("first").alias("uniqCnt"))
-    so_far = Window.partitionBy("start", "ip").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
-    totals = steps.select(
-        "start", "ip", "minute", *(F.sum(c).over(so_far).alias(c) for c in COUNTS), F.sum("uniqCnt").over(so_far).cast("int").alias("uniqCnt")
+    first = F.row_number().over(Window.partitionBy(*group, "category_id").orderBy("minute")) == 1
+    counts = counts.withColumn("first", first & F.col("category_id").isNotNull()).withColumn("all", F.sum("cnt").over(Window.partitionBy(*group)))
+    steps = counts.where((F.col("all") > profile.threshold_count) | ~F.col("counts")).groupBy(*group, "minute")
+    steps = steps.agg(*(F.sum(c).alias(c) for c in COUNTS), F.count_if("first").alias("uniqCnt"))
+    by_minute = Window.partitionBy(*group).orderBy("minute")
+    so_far = by_minute.rowsBetween(Window.unboundedPreceding, 0)
+    return steps.select(
+        F.timestamp_seconds("_start").alias("start"),
+        F.timestamp_seconds(F.col("_start") + profile.window_s).alias("end"),
+        "ip",
+        "minute",
+        "counts",
+        *(F.sum(c).over(so_far).alias(c) for c in COUNTS),
+        F.sum("uniqCnt").over(so_far).cast("int").alias("uniqCnt"),
+        F.lead("minute").over(by_minute).isNull().alias("last"),
+        (F.col("_start") <= _closing(latest, profile)).alias("closed"),
     )
+
+
+def count_open(
+    events: DataFrame, maxima: DataFrame, open_counts: DataFrame, earlier: int | None, latest: int | None, profile: RuleProfile
+) -> DataFrame:
+    """Counts per category, as in ``OPEN_SCHEMA``, of the windows that may still grow; arguments as in :func:`count_minutes`."""
+    closing = _closing(latest, profile)
+    recent = events.where(F.col("unix_time") > closing)
+    counts = _category_counts(recent, maxima, open_counts, earlier, profile).where(F.col("counts") & (F.col("_start") > closing))
+    sums = counts.groupBy("_block", "_start", "ip", "category_id").agg(*(F.sum(c).alias(c) for c in COUNTS))
+    return sums.select(F.timestamp_seconds("_start").alias("start"), "ip", "category_id", *COUNTS)
+
+
+def advance(counts: DataFrame, profile: RuleProfile = STRUCTURED) -> Progress:
+    """What the totals of :func:`count_minutes` lead to."""
+    flagged = with_ratio(counts.where("counts")).where(bot_rule(profile))
     return Progress(
-        busy=busy,
-        alerts=_with_end(with_ratio(totals).where((F.col("minute") >= 0) & bot_rule(profile)), profile),
-        closed=_with_end(busy.where(done & bot_rule(profile)), profile),
-        dropped=_with_end(counts.where("not counts").groupBy("start", "ip").agg(F.sum("cnt").alias("dropped")), profile),
-        open=per_category.where(~done),
+        alerts=flagged.where("minute >= 0").select("start", "end", "ip", "minute", *COUNTS, "uniqCnt", "ratio"),
+        closed=flagged.where("closed AND last").select("start", "end", "ip", *COUNTS, "uniqCnt", "ratio"),
+        dropped=counts.where("last AND NOT counts").select("start", "end", "ip", F.col("cnt").alias("dropped")),
     )
 
 
@@ -132,7 +139,7 @@ def of_log(events: DataFrame, profile: RuleProfile = STRUCTURED, arrival: str =
     maxima = minute_maxima(rows)
     latest = maxima.agg(F.max("latest")).first()[0]
     nothing = events.sparkSession.createDataFrame([], OPEN_SCHEMA)
-    return advance(count_minutes(rows, maxima, nothing, None, latest, profile), latest, profile)
+    return advance(count_minutes(rows, maxima, nothing, None, latest, profile), profile)
 
 
 def changed_groups(progress: Progress) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from botwatch.config import STRUCTURED, RuleProfile
-from botwatch.operators.minutes import OPEN_SCHEMA, Progress, advance, count_minutes, minute_maxima, minute_of
+from botwatch.operators.minutes import OPEN_SCHEMA, Progress, advance, count_minutes, count_open, minute_maxima, minute_of
 from botwatch.streaming.detector import trigger_of
 from botwatch.streaming.store import BatchTables
 
@@ -51,11 +51,10 @@ class MinuteDetector:
             return _State(spark.createDataFrame([], OPEN_SCHEMA), None, None)
         return _State(self.tables.read(spark, "open"), self.tables.read(spark, "held"), clock.first()["latest"])
 
-    def _after(self, rows: DataFrame, maxima: DataFrame, state: _State) -> tuple[DataFrame, Progress, int | None]:
-        """The counts of some whole minutes, what they lead to, and the greatest event time so far."""
-        latest = maxima.agg(F.greatest(F.max("latest"), F.lit(state.latest).cast("long"))).first()[0]
-        counts = count_minutes(rows, maxima, state.open, state.latest, latest, self.profile).persist()  # every result is made from these
-        return counts, advance(counts, latest, self.profile), latest
+    def _after(self, rows: DataFrame, maxima: DataFrame, state: _State) -> tuple[DataFrame, int | None]:
+        """The totals of some whole minutes, from which every result is made, and the greatest event time so far."""
+        latest, count = maxima.agg(F.greatest(F.max("latest"), F.lit(state.latest).cast("long")), F.sum("rows")).first()
+        return count_minutes(rows, maxima, state.open, state.latest, latest, self.profile, count or 0).persist(), latest
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -70,17 +69,17 @@ class MinuteDetector:
         maxima = minute_maxima(rows).persist()  # one row per minute
         newest = F.lit(maxima.agg(F.max("minute")).first()[0])
         over = F.col("minute") < newest
-        counts, progress, latest = self._after(rows.where(over), maxima.where(over), state)
-        made = [maxima, counts, progress.busy.persist()]
+        counts, latest = self._after(rows.where(over), maxima.where(over), state)
+        progress = advance(counts, self.profile)
         try:
             kept = {
-                "open": progress.open,
+                "open": count_open(rows.where(over), maxima.where(over), state.open, state.latest, latest, self.profile),
                 "held": rows.where(F.col("minute") == newest).select(*COLUMNS),
                 "clock": spark.createDataFrame([(latest,)], "latest long"),
             }
             self.tables.commit(spark, batch_id, {name: getattr(progress, name) for name in RESULTS}, kept)
         finally:
-            for table in made:
+            for table in (maxima, counts):
                 table.unpersist()
 
     def results(self, spark: SparkSession) -> Progress | None:
@@ -89,7 +88,7 @@ class MinuteDetector:
         if state.held is None:
             return None
         rows = state.held.withColumn("minute", minute_of("arrival_ts", self.profile))
-        _, last, _ = self._after(rows, minute_maxima(rows), state)
+        last = advance(self._after(rows, minute_maxima(rows), state)[0], self.profile)
         return replace(last, **{name: self.tables.read(spark, name).unionByName(getattr(last, name)) for name in RESULTS})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from botwatch.config import STRUCTURED
 from botwatch.operators.detect import detect_bots, features_flat
 from botwatch.operators.late import late_events
-from botwatch.operators.minutes import OPEN_SCHEMA, count_minutes, minute_maxima, minute_of
+from botwatch.operators.minutes import OPEN_SCHEMA, advance, count_minutes, minute_maxima, minute_of
 from botwatch.operators.traffic import human_requests
 from botwatch.operators.windows import dealt_windows, window_starts
 
@@ -47,6 +47,8 @@ def test_minute_counts_shuffle_requests_once(spark, clicks):
     maxima = minute_maxima(rows).localCheckpoint()
     counts = count_minutes(rows, maxima, spark.createDataFrame([], OPEN_SCHEMA), None, 1_772_843_600, STRUCTURED)
     assert shuffles(counts) == 1
+    progress = advance(counts)
+    assert [shuffles(t) for t in (progress.alerts, progress.closed, progress.dropped)] == [1, 1, 1]
     quiet = clicks.where("unix_time < 1772841620").withColumn("minute", minute_of("arrival_ts", STRUCTURED))
     assert count_minutes(quiet, maxima, spark.createDataFrame([], OPEN_SCHEMA), None, 1_772_843_600, STRUCTURED).count() == 0
 
