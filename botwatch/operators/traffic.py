@@ -60,7 +60,8 @@ def block_report(events: DataFrame, entries: DataFrame, profile: RuleProfile = S
     """Per blocked address: ip, blocks, first_blocked, and its requests before, stopped and passed."""
     step_s = gcd(profile.trigger_s or 60, profile.ttl_s or 90)
     ever = entries.groupBy(F.col("ip").alias("address")).agg(F.count(F.lit(1)).alias("blocks"), F.min("created_at").alias("first_blocked"))
-    requests = _arrivals(events, step_s).groupBy("address", "step").agg(F.count(F.lit(1)).alias("n"))
+    theirs = _arrivals(events, step_s).join(ever.select("address"), "address", "left_semi")  # most addresses are never blocked
+    requests = theirs.groupBy("address", "step").agg(F.count(F.lit(1)).alias("n"))
     blocked = _blocked_steps(entries, step_s).withColumn("blocked", F.lit(True))
     early = F.col("step") < _step(F.unix_micros("first_blocked"), step_s)
     stopped = F.col("blocked").isNotNull()
