@@ -146,14 +146,21 @@ def consume_records(records: DataFrame, root: str, checkpoint: str) -> tuple[Str
 class ConsolePreview:
     """Prints every row of each micro-batch's detections, sorted, without truncating values.
 
-    Rows come to the driver one partition at a time.
+    Rows come to the driver one partition at a time.  They are kept while they
+    are sorted and read, so that the windows are counted only once.
     """
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         print(f"-- batch {batch_id}: {' | '.join(batch.columns)}")
         order = [F.col("cnt").desc(), F.col("end").desc(), F.col("ip").asc_nulls_last()]
-        for row in batch.orderBy(*order).toLocalIterator():
-            print(" | ".join(str(value) for value in row))
+        # The counts are already planned; with this the few detections are sorted in few partitions.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        batch.persist()
+        try:
+            for row in batch.orderBy(*order).toLocalIterator():
+                print(" | ".join(str(value) for value in row))
+        finally:
+            batch.unpersist()
 
 
 def preview_to_console(events: DataFrame, checkpoint: str, profile: RuleProfile = STRUCTURED, run_once: bool = False):
