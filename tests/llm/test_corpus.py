@@ -10,13 +10,14 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from botwatch.llm import exact_dedup, language_model, line_dedup, mixing, near_dedup, packing, quality, repeats, toxicity, warc
+from botwatch.llm import bloom, exact_dedup, language_model, line_dedup, mixing, near_dedup, packing, quality, repeats, toxicity, warc
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -162,6 +163,23 @@ def test_short_similar_lines_share_a_bucket(spark):
     assert met >= 0.995 * len(pairs)
 
 
+def test_filter_positions_take_little_memory():
+    keys = np.random.default_rng(5).integers(0, 1 << 62, 1 << 18)
+    keys[:9] = keys[9:18]
+    wanted = bloom.probes(keys, 1 << 24).ravel()
+    tracemalloc.start()
+    found = bloom.touched_positions(keys, 1 << 24)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 * len(keys)
+    segments = np.array(found["segment"])
+    once, again = (
+        np.concatenate([s * bloom.SEGMENT_BITS + np.frombuffer(low, np.uint16) for s, low in zip(segments, found[c].to_pylist())]) for c in ("once", "again")
+    )
+    places, times = np.unique(wanted, return_counts=True)
+    assert np.array_equal(once, places) and np.array_equal(again, places[times > 1])
+
+
 def test_mixing(docs, rows, empty):
     found = by_id(mixing.mixed_counts(docs))
     sizes = collections.Counter()
