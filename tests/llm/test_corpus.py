@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import base64
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -149,6 +150,29 @@ def test_chains_of_lines_in_one_bucket(spark):
     assert groups((r.code, r.other) for r in links) == groups((a, b) for a in codes for b in codes if similarity(codes[a], codes[b]) >= 0.8)
 
 
+def test_lines_that_fall_short_are_not_paired(spark, monkeypatch):
+    rng = random.Random(9)
+    pattern, lines = rng.choices("abcdefghij", k=300), []
+    for _ in range(60):
+        line = list(pattern)
+        for at in rng.sample(range(300), 7):
+            line[at] = "X"
+        lines.append("".join(line))
+    pairs = [similarity(a, b) for a, b in itertools.combinations(lines, 2)]
+    assert 0.5 < sum(pairs) / len(pairs) < 0.7
+    coded = line_dedup._lines(spark.createDataFrame([(0, "\n".join(lines))], "id long, text string")).cache()
+    one = line_dedup._signatures(coded).withColumn("buckets", F.array(F.lit(1).cast("long")))
+    compared, alike = [], line_dedup._alike
+
+    def counted(texts, pairs, percent):
+        compared.append(pairs.distinct().count())
+        return alike(texts, pairs, percent)
+
+    monkeypatch.setattr(line_dedup, "_alike", counted)
+    line_dedup.linked_members(coded, one, 80).collect()
+    assert sum(compared) < len(lines)
+
+
 def test_short_similar_lines_share_a_bucket(spark):
     rng, pairs = random.Random(4), []
     while len(pairs) < 4000:
